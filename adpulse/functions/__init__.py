@@ -11,10 +11,10 @@ from adpulse.functions.identifiers import (
     is_placeholder_alias,
 )
 from adpulse.functions.time_buckets import request_day, request_hour
-from adpulse.functions.geohash import parse_coordinate, geohash
+from adpulse.functions.geohash import parse_coordinate, with_geohash
 
 __all__ = [
     "is_blank", "non_blank", "parse_int_field", "parse_double_field", "is_int_text",
     "is_double_text", "user_key", "user_aliases", "clean_imei", "is_placeholder_alias",
-    "request_day", "request_hour", "parse_coordinate", "geohash",
+    "request_day", "request_hour", "parse_coordinate", "with_geohash",
 ]

@@ -22,12 +22,12 @@ def _strip(c: Column) -> Column:
 
 def is_int_text(c: Column) -> Column:
     """True when the text is a valid 32-bit integer literal."""
-    return c.rlike(INT_PATTERN) & F.try_cast(c, "int").isNotNull()
+    return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
 
 
 def _double_value(c: Column) -> Column:
     s = _strip(c)
-    v = F.try_cast(F.regexp_replace(s, "[dDfF]$", ""), "double")
+    v = F.regexp_replace(s, "[dDfF]$", "").try_cast("double")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(s.rlike(DOUBLE_PATTERN) & finite, v)
 
@@ -39,7 +39,7 @@ def is_double_text(c: Column) -> Column:
 
 def parse_int_field(c: Column) -> Column:
     """Integer value of a raw field, 0 when the text is not a valid integer."""
-    return F.coalesce(F.when(c.rlike(INT_PATTERN), F.try_cast(c, "int")), F.lit(0))
+    return F.coalesce(F.when(c.rlike(INT_PATTERN), c.try_cast("int")), F.lit(0))
 
 
 def parse_double_field(c: Column) -> Column:

@@ -83,11 +83,13 @@ def convert_log(lines: DataFrame, target: str, partition_by_day: bool = False) -
 
 
 def _zero_filled(fields: Column) -> Column:
-    bad = [
-        (fields[i] != "") & ~(is_int_text(fields[i]) if kind == "i" else is_double_text(fields[i]))
-        for i, (_, kind) in enumerate(LOG_FIELDS)
-        if kind in ("i", "d")
-    ]
+    """True when a numeric field among the first 85 is non-empty but not a number.
+    Fields past the end of a short line read as null, so short lines give null."""
+    bad = []
+    for i, (_, kind) in enumerate(LOG_FIELDS):
+        if kind in ("i", "d"):
+            f = F.get(fields, i)
+            bad.append((f != "") & ~(is_int_text(f) if kind == "i" else is_double_text(f)))
     out = bad[0]
     for b in bad[1:]:
         out = out | b
@@ -104,7 +106,7 @@ def ingest_file_summary(lines: DataFrame) -> DataFrame:
         "file_name",
         kept.alias("kept"),
         (n > N_LOG_FIELDS).alias("extra"),
-        (kept & _zero_filled(fields)).alias("zero_filled"),
+        F.when(kept, _zero_filled(fields)).otherwise(False).alias("zero_filled"),
     )
     return flags.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -174,3 +174,63 @@ def approx_winprice_quantiles_job(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the taggers
+# that need no geohash: each gives one sorted, distinct tag list per record.
+
+def _tags_sql(items: str, joins: str = "") -> str:
+    return (
+        "SELECT l.sessionid, coalesce(list_sort(list_distinct(list_filter("
+        f"{items}, lambda x: x IS NOT NULL))), []::VARCHAR[]) AS tags FROM ad_log l {joins}"
+    )
+
+
+TAG_SLOT_TYPE_SQL = _tags_sql("[CASE WHEN l.adspacetype >= 0 THEN printf('LC%02d', l.adspacetype) END]")
+
+TAG_SLOT_NAME_SQL = _tags_sql("[CASE WHEN trim(l.adspacetypename) <> '' THEN 'LN' || l.adspacetypename END]")
+
+TAG_PROVIDER_SQL = _tags_sql(
+    "[CASE WHEN l.adplatformproviderid > 0 THEN 'CN' || CAST(l.adplatformproviderid AS VARCHAR) END]"
+)
+
+TAG_CHANNEL_SQL = _tags_sql("[CASE WHEN trim(l.channelid) <> '' THEN 'CN' || l.channelid END]")
+
+TAG_AREA_SQL = _tags_sql(
+    "[CASE WHEN trim(l.provincename) <> '' THEN 'ZP' || l.provincename END, "
+    "CASE WHEN trim(l.cityname) <> '' THEN 'ZC' || l.cityname END]"
+)
+
+_COLON_DICTIONARY_SQL = """(
+  SELECT appid, arg_max(appname, line_no) AS appname FROM (
+    SELECT line_no, substr(line, 1, strpos(line, ':') - 1) AS appid, substr(line, strpos(line, ':') + 1) AS appname
+    FROM app_catalog WHERE file_name = 'dict/app_mapping.txt' AND strpos(line, ':') > 0
+  ) GROUP BY appid
+)"""
+
+TAG_APP_LOGGED_SQL = _tags_sql(
+    "['APP' || CASE WHEN trim(l.appname) <> '' THEN l.appname WHEN d.appname <> '' THEN d.appname "
+    "WHEN trim(l.appid) <> '' THEN l.appid END]",
+    f"LEFT JOIN {_COLON_DICTIONARY_SQL} d ON l.appid = d.appid",
+)
+
+TAG_APP_CANONICAL_SQL = _tags_sql(
+    "['APP' || CASE WHEN d.appid IS NOT NULL THEN nullif(d.appname, '') "
+    "WHEN trim(l.appname) <> '' THEN l.appname END]",
+    f"LEFT JOIN {_COLON_DICTIONARY_SQL} d ON l.appid = d.appid",
+)
+
+TAG_DEVICE_SQL = _tags_sql(
+    "[coalesce(o.code, (SELECT code FROM device_codes WHERE dict_key = '4')), "
+    "coalesce(n.code, (SELECT code FROM device_codes WHERE dict_key = 'NETWORKOTHER')), "
+    "coalesce(c.code, (SELECT code FROM device_codes WHERE dict_key = 'OPERATOROTHER'))]",
+    "LEFT JOIN device_codes o ON o.dict_key = CAST(l.client AS VARCHAR) "
+    "LEFT JOIN device_codes n ON n.dict_key = l.networkmannername "
+    "LEFT JOIN device_codes c ON c.dict_key = l.ispname",
+)
+
+TAG_KEYWORDS_SQL = _tags_sql(
+    "list_transform(list_filter(string_split(l.keywords, '|'), lambda x: length(x) BETWEEN 3 AND 8 "
+    "AND NOT list_contains(sw.words, x)), lambda x: 'K' || replace(x, ':', ''))",
+    ", (SELECT coalesce(list(word), []) AS words FROM stop_words) sw",
+)

@@ -11,6 +11,7 @@ from adpulse.operators.profiles import merge_profiles, profile_lines, user_profi
 from adpulse.plans.common import Tables
 from adpulse.sinks.files import write_text_lines
 from adpulse.sources.text_formats import parse_identity_lines, parse_profile_lines
+from adpulse.plans.tagging import PARSE_PROFILE_LINES_SQL
 from adpulse.workspace import materialize, scratch_path
 
 
@@ -87,3 +88,18 @@ def person_profiles_from_log_job(spark: SparkSession, tables_dir: str, target: s
     persons = identity.resolve_identities(t.ad_log)
     merged = merge_profiles(profiles, persons)
     return save_person_profiles(spark, merged, target or scratch_path(spark, "person_profiles_from_log"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+PARSE_IDENTITY_LINES_SQL = """
+SELECT DISTINCT user_key, person_id FROM (
+  SELECT s[1] AS person_id, unnest(s[2:]) AS user_key FROM (SELECT string_split(line, chr(9)) AS s FROM identity_lines)
+) WHERE user_key <> ''
+"""
+
+PERSON_PROFILES_SQL = f"""
+SELECT i.person_id, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
+FROM ({PARSE_PROFILE_LINES_SQL}) p JOIN ({PARSE_IDENTITY_LINES_SQL}) i USING (user_key)
+GROUP BY i.person_id, p.tag
+"""

@@ -234,3 +234,16 @@ TAG_KEYWORDS_SQL = _tags_sql(
     "AND NOT list_contains(sw.words, x)), lambda x: 'K' || replace(x, ':', ''))",
     ", (SELECT coalesce(list(word), []) AS words FROM stop_words) sw",
 )
+
+PARSE_PROFILE_LINES_SQL = """
+WITH items AS (
+  SELECT s[1] AS user_key, unnest(s[2:]) AS item FROM (SELECT string_split(line, chr(9)) AS s FROM profile_lines)
+), parsed AS (
+  SELECT user_key, regexp_extract(item, '^(.*):([^:]*)$', 1) AS tag,
+         regexp_extract(item, '^(.*):([^:]*)$', 2) AS n
+  FROM items WHERE strpos(item, ':') > 0
+)
+SELECT user_key, tag, CAST(sum(TRY_CAST(n AS BIGINT)) AS BIGINT) AS weight
+FROM parsed WHERE regexp_full_match(n, '[+-]?[0-9]+') AND TRY_CAST(n AS BIGINT) IS NOT NULL
+GROUP BY user_key, tag
+"""

@@ -24,12 +24,10 @@ DEFAULT_MAX_ROUNDS = 100
 
 
 def _orient(edges: DataFrame) -> DataFrame:
+    """Distinct (hi, lo) pairs with hi >= lo; a self-loop stays as (v, v) so that the
+    oriented table also lists every vertex of the input."""
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return (
-        e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-        .where(F.col("hi") != F.col("lo"))
-        .distinct()
-    )
+    return e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -81,7 +79,10 @@ def connected_components(
     not converged after `max_rounds` rounds."""
     spark = edges.sparkSession
     shared_dir(spark)  # the checkpoint folder must exist before the first round
-    e = _orient(edges).checkpoint(eager=True)
+    # The input is derived once (for identity graphs that means one scan of the log): the
+    # oriented table is both the first round's edges and the list of vertices.
+    oriented = _orient(edges).checkpoint(eager=True)
+    e = oriented.where(F.col("hi") != F.col("lo"))
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
@@ -89,7 +90,7 @@ def connected_components(
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    ids = oriented.select(F.col("hi").alias("id")).unionByName(oriented.select(F.col("lo").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
     ids = ids.where(F.col("id").isNotNull()).distinct()

@@ -19,23 +19,20 @@ def with_device_codes(log: DataFrame, device_dict: DataFrame) -> DataFrame:
     """Adds os_code, network_code and carrier_code.
 
     Each is the dictionary code of the record's value (exact match), else the code of
-    that kind's default key. Both lookups are hash joins against the broadcast
-    dictionary, so the log is never shuffled."""
+    that kind's default key. The lookups are hash joins against the broadcast dictionary,
+    so the log is never shuffled; the three default codes are read once as constants."""
     d = bounded_broadcast(device_dict.select("dict_key", "code"))
+    default_keys = [k for _, _, k in DEVICE_LOOKUPS]
+    defaults = {
+        r["dict_key"]: r["code"]
+        for r in device_dict.where(F.col("dict_key").isin(*default_keys)).select("dict_key", "code").collect()
+    }
     out = log
     for i, (name, column, default_key) in enumerate(DEVICE_LOOKUPS):
-        value = F.col(column).cast("string")
         hit = d.select(F.col("dict_key").alias(f"_k{i}"), F.col("code").alias(f"_c{i}"))
-        fallback = d.select(F.col("dict_key").alias(f"_dk{i}"), F.col("code").alias(f"_dc{i}"))
-        out = out.join(hit, value == F.col(f"_k{i}"), "left")
-        out = out.join(
-            fallback,
-            F.when(F.col(f"_c{i}").isNull(), F.lit(default_key)) == F.col(f"_dk{i}"),
-            "left",
-        )
-        out = out.withColumn(name, F.coalesce(F.col(f"_c{i}"), F.col(f"_dc{i}"))).drop(
-            f"_k{i}", f"_c{i}", f"_dk{i}", f"_dc{i}"
-        )
+        out = out.join(hit, F.col(column).cast("string") == F.col(f"_k{i}"), "left")
+        fallback = F.lit(defaults.get(default_key)).cast("string")
+        out = out.withColumn(name, F.coalesce(F.col(f"_c{i}"), fallback)).drop(f"_k{i}", f"_c{i}")
     return out
 
 

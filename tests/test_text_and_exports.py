@@ -48,3 +48,14 @@ def test_profile_item_parsing(spark):
     )
     got = sorted(tuple(r) for r in parse_profile_lines(lines).collect())
     assert got == [("IM#1", "APPa:b", 3), ("IM#1", "ZPx", 7), ("MC#2", "K", 4)]
+
+
+def test_large_profiles_split_over_lines(spark):
+    from adpulse.operators.profiles import profile_lines
+
+    rows = [("IM#big", f"K{i:03d}", i + 1) for i in range(25)] + [("MC#small", "LC01", 2)]
+    profiles = spark.createDataFrame(rows, "user_key string, tag string, weight bigint")
+    lines = profile_lines(profiles, max_tags_per_line=10)
+    keys = [r.line.split("\t")[0] for r in lines.collect()]
+    assert keys.count("IM#big") >= 3 and keys.count("MC#small") == 1
+    assert rows_of(parse_profile_lines(lines).collect()) == rows_of(profiles.collect())

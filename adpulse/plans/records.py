@@ -198,11 +198,11 @@ _KEY_COLUMNS = [
     ("openudidsha1", "OUS#"),
 ]
 
-_USER_KEY_SQL_EXPR = "CASE " + " ".join(
+USER_KEY_SQL_EXPR = "CASE " + " ".join(
     f"WHEN trim({c}) <> '' THEN '{p}' || {c}" for c, p in _KEY_COLUMNS
 ) + " END"
 
-USER_KEY_PER_RECORD_SQL = f"SELECT sessionid, {_USER_KEY_SQL_EXPR} AS user_key FROM ad_log"
+USER_KEY_PER_RECORD_SQL = f"SELECT sessionid, {USER_KEY_SQL_EXPR} AS user_key FROM ad_log"
 
 USER_ALIASES_PER_RECORD_SQL = (
     "SELECT sessionid, list_sort(list_distinct(list_filter(["
@@ -211,7 +211,7 @@ USER_ALIASES_PER_RECORD_SQL = (
 )
 
 RECORDS_WITHOUT_USER_SQL = f"""
-SELECT count_if(({_USER_KEY_SQL_EXPR}) IS NOT NULL) AS with_user,
-       count_if(({_USER_KEY_SQL_EXPR}) IS NULL) AS without_user
+SELECT count_if(({USER_KEY_SQL_EXPR}) IS NOT NULL) AS with_user,
+       count_if(({USER_KEY_SQL_EXPR}) IS NULL) AS without_user
 FROM ad_log
 """

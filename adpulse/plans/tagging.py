@@ -9,6 +9,7 @@ from adpulse.functions import user_key
 from adpulse.operators import tags as T
 from adpulse.operators.profiles import profile_lines, records_with_user, user_profiles
 from adpulse.plans.common import Tables
+from adpulse.plans.records import USER_KEY_SQL_EXPR
 from adpulse.sinks.files import write_text_lines
 from adpulse.sinks.tables import add_weights, read_table_version, upsert
 from adpulse.sources.text_formats import parse_profile_lines
@@ -247,3 +248,16 @@ SELECT user_key, tag, CAST(sum(TRY_CAST(n AS BIGINT)) AS BIGINT) AS weight
 FROM parsed WHERE regexp_full_match(n, '[+-]?[0-9]+') AND TRY_CAST(n AS BIGINT) IS NOT NULL
 GROUP BY user_key, tag
 """
+
+KEYWORD_TAG_REACH_SQL = """
+WITH sw AS (SELECT coalesce(list(word), []) AS words FROM stop_words),
+k AS (
+  SELECT """ + USER_KEY_SQL_EXPR + """ AS user_key,
+    list_distinct(list_transform(list_filter(string_split(keywords, '|'), lambda x: length(x) BETWEEN 3 AND 8
+      AND NOT list_contains(sw.words, x)), lambda x: 'K' || replace(x, ':', ''))) AS tags
+  FROM ad_log, sw
+)
+SELECT tag, count(DISTINCT user_key) AS users, count(*) AS records
+FROM (SELECT user_key, unnest(tags) AS tag FROM k WHERE user_key IS NOT NULL)
+GROUP BY tag
+"""

@@ -17,6 +17,7 @@ CASES = [
     (tagging.tag_app_canonical_job, tagging.TAG_APP_CANONICAL_SQL),
     (tagging.tag_device_job, tagging.TAG_DEVICE_SQL),
     (tagging.tag_keywords_job, tagging.TAG_KEYWORDS_SQL),
+    (tagging.keyword_tag_reach_job, tagging.KEYWORD_TAG_REACH_SQL),
 ]
 
 
@@ -36,3 +37,41 @@ def test_geohash_known_cells(spark):
         if r.want is not None:
             assert r.g == r.want
     assert got[4].g is not None and got[5].g is None and got[6].g is None
+
+
+APPROX_CASES = [
+    (tagging.approx_users_per_area_job, ["provincename", "cityname"], "users_estimate"),
+    (tagging.approx_tag_reach_job, ["tag"], "users_estimate"),
+]
+
+
+@pytest.mark.parametrize("job,keys,col", APPROX_CASES, ids=[c[0].__name__ for c in APPROX_CASES])
+def test_approx_distinct_users_close_to_exact(spark, tables_dir, job, keys, col):
+    from adpulse.operators.profiles import user_profiles
+    from adpulse.plans.common import Tables
+
+    t = Tables(spark, tables_dir)
+    if keys == ["tag"]:
+        exact = user_profiles(t.ad_log, t.taggers()).groupBy("tag").agg(F.count("user_key").alias("n"))
+    else:
+        from adpulse.functions import user_key
+
+        exact = (t.ad_log.withColumn("user_key", user_key()).where(F.col("user_key").isNotNull())
+                 .groupBy(*keys).agg(F.count_distinct("user_key").alias("n")))
+    got = job(spark, tables_dir).join(exact, keys, "full").collect()
+    assert got
+    for r in got:
+        assert r[col] is not None and r["n"] is not None
+        assert abs(r[col] - r["n"]) <= max(2, 0.05 * r["n"])
+
+
+def test_approx_winprice_quantiles_close_to_exact(spark, tables_dir):
+    got = {r.provincename: r for r in tagging.approx_winprice_quantiles_job(spark, tables_dir).collect()}
+    rows = duck(tables_dir).sql(
+        "SELECT provincename, count(*), quantile_disc(winprice / 1000.0, 0.5) FROM ad_log "
+        "WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 GROUP BY provincename"
+    ).fetchall()
+    assert {p for p, _, _ in rows} == set(got)
+    for p, n, p50 in rows:
+        assert got[p].wins == n
+        assert got[p].p50 == pytest.approx(p50, rel=0.05, abs=1e-9)

@@ -138,3 +138,20 @@ def test_shared_identifier_counts(spark, request, which):
     )
     got = identity.shared_identifier_counts_job(spark, d).collect()
     assert rows_of(got) == rows_of(duck(d).sql(sql).fetchall())
+
+
+def test_business_area_upsert_replays_days(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.geo import build_business_areas
+    from adpulse.plans import geo
+
+    responses = spark.read.parquet(f"{tables_dir}/geo_responses.parquet").withColumn(
+        "_day", F.to_date("fetched_at")
+    )
+    want = {}
+    for (day,) in sorted(responses.select("_day").distinct().collect()):
+        for r in build_business_areas(responses.where(F.col("_day") == day)).collect():
+            want[r.geohash] = (r.business, day)
+    got = {r.geohash: (r.business, r.updated_day) for r in geo.business_area_upsert_job(spark, tables_dir).collect()}
+    assert got == want

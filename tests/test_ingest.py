@@ -1,11 +1,12 @@
 """Ingest: typed rows written as raw lines come back unchanged; bad fields become 0."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.plans import ingest
 from adpulse.schema import LOG_FIELDS
 from adpulse.sources.raw_log import convert_log, parse_raw_log
-from conftest import rows_of
+from conftest import duck, rows_of
 
 
 def test_typed_rows_round_trip_through_raw_lines(spark, tables_dir, out_dir):
@@ -49,3 +50,43 @@ def test_convert_log_job_keeps_lines_with_85_fields(spark, tables_dir):
     typed = ingest.convert_log_lines_job(spark, tables_dir)
     fields = ingest.raw_log_fields_job(spark, tables_dir)
     assert typed.count() == fields.count()
+
+
+def _valid_int(f):
+    import re
+
+    return re.fullmatch(r"[+-]?[0-9]+", f) is not None and -(2**31) <= int(f) < 2**31
+
+
+def _valid_double(f):
+    import math
+    import re
+
+    s = re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", f)
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?", s):
+        return False
+    return math.isfinite(float(s.rstrip("dDfF")))
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_ingest_file_summary_brute_force(spark, request, which):
+    d = request.getfixturevalue(which)
+    want = {}
+    for file_name, line in duck(d).sql("SELECT file_name, line FROM log_lines").fetchall():
+        fields = line.split(",")
+        s = want.setdefault(file_name, [0, 0, 0, 0, 0])
+        s[0] += 1
+        if len(fields) < 85:
+            s[2] += 1
+            continue
+        s[1] += 1
+        s[3] += len(fields) > 85
+        bad = any(
+            f != "" and not (_valid_int(f) if kind == "i" else _valid_double(f))
+            for f, (_, kind) in zip(fields, LOG_FIELDS)
+            if kind in ("i", "d")
+        )
+        s[4] += bad
+    got = {r.file_name: [r.lines, r.kept, r.dropped, r.extra_fields, r.zero_filled]
+           for r in ingest.ingest_file_summary_job(spark, d).collect()}
+    assert got == want

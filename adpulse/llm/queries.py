@@ -3,6 +3,7 @@ document."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from pathlib import Path
@@ -11,7 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm import piecewise_hash, quality, toxicity
 from adpulse.llm.decontaminate import find_benchmark_text
+from adpulse.llm.labelled import held_out, labelled_sample, with_score
 from adpulse.llm.mixing import mix_sources
 from adpulse.llm.sharding import add_region, assign_shards, storage_tree
 from adpulse.llm.simhash import near_duplicates
@@ -85,3 +88,51 @@ def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "contamination.n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+LABEL_FOLDS = 5
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document; every fifth key is kept from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    sample = labelled_sample(documents, read_table(spark, tables_dir, "labels"), "quality", LABEL_FOLDS, quality.SAMPLE_ROWS)
+    return _scores(with_score(documents, quality.fit_classifier(sample)), 0.3)
+
+
+def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of each document; every fifth key is kept from learning."""
+    documents = read_table(spark, tables_dir, "documents")
+    return _scores(with_score(documents, toxicity_model(documents, read_table(spark, tables_dir, "labels"))), 0.5)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityGrammar:
+    return toxicity.fit_grammar(labelled_sample(documents, labels, "toxic", LABEL_FOLDS, toxicity.SAMPLE_ROWS))
+
+
+def _scores(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id"), LABEL_FOLDS).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def edit_and_compare(text: str, following: str) -> tuple:
+    """Fingerprints of a text and of an edited copy, whose last quarter gives way to the
+    beginning of the next text, and how alike they and the next text are."""
+    n = len(text) // 4
+    edited = text[:len(text) - n] + following[:n]
+    own, changed, other = map(piecewise_hash.fingerprint, (text, edited, following))
+    return (
+        len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own, changed,
+        piecewise_hash.likeness(own, changed), piecewise_hash.likeness(own, other),
+    )
+
+
+def piecewise_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints all documents and checks them against an edited copy and the next document."""
+    result = (
+        "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"
+    )
+    return piecewise_hash.compare_with_next(read_table(spark, tables_dir, "documents"), edit_and_compare, result)

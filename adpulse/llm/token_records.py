@@ -69,7 +69,9 @@ class WordEncoder:
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known = {w: v for w, v in self.known.items() if w in words}
         ends, new = {}, set()
-        for w in words - self.known.keys():
+        for w in words:
+            if w in self.known:
+                continue
             # Commas and full stops after a letter or digit are tokens of their own.
             stem = w.rstrip(b",.")
             if stem != w and stem[-1:].isalnum():
@@ -77,7 +79,7 @@ class WordEncoder:
                 new.update((stem, w[len(stem):]))
             else:
                 new.add(w)
-        fresh = list(new - self.known.keys())
+        fresh = [w for w in new if w not in self.known]
         for w, e in zip(fresh, self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
             self.known[w] = np.array(e.ids, f"<u{self.width}").tobytes()
         for w, stem in ends.items():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adpulse.llm import piecewise_hash, quality, toxicity
 from adpulse.llm.decontaminate import find_benchmark_text
 from adpulse.llm.labelled import held_out, labelled_sample, with_score
+from adpulse.llm.language_model import score_texts
 from adpulse.llm.mixing import mix_sources
 from adpulse.llm.sharding import add_region, assign_shards, storage_tree
 from adpulse.llm.simhash import near_duplicates
@@ -136,3 +137,9 @@ def piecewise_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFram
         "near_edited double, near_next double"
     )
     return piecewise_hash.compare_with_next(read_table(spark, tables_dir, "documents"), edit_and_compare, result)
+
+
+def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of each document; the model learns from nine tenths of them."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 10))
+    return score_texts(documents, "held_out")

@@ -14,8 +14,10 @@ offset, length and the tokens before it in its file. It serves reads in any orde
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<I")
 # Encodings of words that a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -54,36 +56,58 @@ def unpack_record(record: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: printable bytes stand for
+    themselves, the others for the letters from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins what white space divides,
-    and remembers the words' ids."""
+    """Encodes texts word by word with a lower-casing, byte-level tokenizer that never joins
+    what white space divides, and remembers the words' ids.
+
+    Words of letters alone go straight to the tokenizer's merges; the longer way through its
+    normalisation and splitting is left to all others."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
+        self.letters = byte_letters()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha():
+            text = unicodedata.normalize("NFC", text)
+            low = text.lower()
+            # Letters whose lower case depends on their place or is two characters take the long way.
+            if text == low or (low.isalpha() and len(low) == len(text) and "\u03a3" not in text):
+                tokens = self.merges.tokenize(low.encode().decode("latin-1").translate(self.letters))
+                return np.array([t.id for t in tokens], f"<u{self.width}").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {w: v for w, v in self.known.items() if w in words}
-        ends, new = {}, set()
+        known = self.known
+        if len(known) > CACHED_WORDS:  # common words come early
+            self.known = known = dict(itertools.islice(known.items(), CACHED_WORDS // 4))
         for w in words:
-            if w in self.known:
+            if w in known:
                 continue
             # Commas and full stops after a letter or digit are tokens of their own.
             stem = w.rstrip(b",.")
             if stem != w and stem[-1:].isalnum():
-                ends[w] = stem
-                new.update((stem, w[len(stem):]))
+                end = w[len(stem):]
+                for part in (stem, end):
+                    if part not in known:
+                        known[part] = self._ids(part)
+                known[w] = known[stem] + known[end]
             else:
-                new.add(w)
-        fresh = [w for w in new if w not in self.known]
-        for w, e in zip(fresh, self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, f"<u{self.width}").tobytes()
-        for w, stem in ends.items():
-            self.known[w] = self.known[stem] + self.known[w[len(stem):]]
+                known[w] = self._ids(w)
 
     def encode(self, text: str | None) -> np.ndarray:
         raw = (text or "").encode()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions import parse_coordinate, with_geohash
-from adpulse.operators.lookup import BROADCAST_MAX_ROWS
+from adpulse.operators.lookup import fits_broadcast
 from adpulse.sources.geocoder import extract_business
 
 CELL_PRECISION = 8
@@ -107,11 +107,11 @@ def with_business_areas(log: DataFrame, areas: DataFrame, precision: int = CELL_
     all tasks instead of landing together on the null key's partition."""
     tagged = with_record_cell(log, precision)
     d = areas.select(F.col("geohash").alias("_area_cell"), F.col("business").alias("_area_business"))
-    if d.count() <= BROADCAST_MAX_ROWS:
+    if fits_broadcast(d):
         joined = tagged.join(F.broadcast(d), F.col("geohash") == F.col("_area_cell"), "left")
     else:
         spread = F.coalesce(
-            F.col("geohash"), F.concat(F.lit("~"), F.xxhash64(*[F.col(c) for c in log.columns]).cast("string"))
+            F.col("geohash"), F.concat(F.lit("~"), F.xxhash64("sessionid").cast("string"))
         )
         joined = tagged.join(d, spread == F.col("_area_cell"), "left")
     names = F.filter(F.split(F.col("_area_business"), ",", -1), lambda x: x != "")

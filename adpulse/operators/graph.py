@@ -6,7 +6,7 @@ the larger to the smaller vertex id. Each step is a `groupBy(...).min()` and a j
 a vertex's neighbourhood is never gathered in one place: a hub with millions of
 neighbours costs map-side partial minima and a skew-split join, not one huge row.
 The number of rounds grows with the logarithm of the component size, not its diameter,
-so long chains converge quickly. Each round is checkpointed to the shared checkpoint
+so long chains converge quickly. Each step is written to the shared checkpoint
 folder, which cuts lineage and survives the loss of executors.
 
 Vertex ids may be any orderable type (integers, strings); a component is labelled with
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.workspace import shared_dir
+from adpulse.workspace import materialize, shared_dir
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -30,13 +30,20 @@ def _orient(edges: DataFrame) -> DataFrame:
     return e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Written to the shared folder and read back. Each step's edges are, which cuts lineage,
+    and so are minima before they are joined: a join with an aggregate on the same key keeps
+    the aggregate's partitions, and Spark can't split a hot vertex there."""
+    return materialize(df, df.sparkSession, "components")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Every vertex links its larger neighbours to the smallest vertex of its
     neighbourhood (itself included)."""
     sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    mins = sym.groupBy("u").agg(F.min("v").alias("mn"))
+    mins = _stored(sym.groupBy("u").agg(F.min("v").alias("mn")))
     larger = sym.where(F.col("v") > F.col("u"))
     return (
         larger.join(mins, "u")
@@ -47,7 +54,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Every vertex links itself and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = _stored(e.groupBy("hi").agg(F.min("lo").alias("m")))
     moved = (
         e.join(mins, "hi")
         .where(F.col("lo") != F.col("m"))
@@ -84,7 +91,7 @@ def connected_components(
     oriented = _orient(edges).checkpoint(eager=True)
     e = oriented.where(F.col("hi") != F.col("lo"))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = _stored(_small_star(_stored(_large_star(e))))
         if _is_star_forest(e):
             break
     else:

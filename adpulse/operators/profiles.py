@@ -43,30 +43,11 @@ def merge_profiles(profiles: DataFrame, identity_map: DataFrame) -> DataFrame:
     return joined.groupBy("person_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-def upsert_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Merges new profile weights into stored ones keyed by (user_key, tag): weights
-    present on both sides add up; keys on one side keep that side's weight."""
-    cols = ["user_key", "tag", "weight"]
-    both = stored.select(*cols).unionByName(new.select(*cols))
-    return both.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
-
-
-# A key with more tags than this is written over several lines (the reader adds up
-# repeated keys), so no single row or task has to hold an unbounded profile.
-MAX_TAGS_PER_LINE = 100_000
-
-
-def profile_lines(profiles: DataFrame, key: str = "user_key", max_tags_per_line: int = MAX_TAGS_PER_LINE) -> DataFrame:
+def profile_lines(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     """One text line per key: the key, then a tab and 'tag:weight' per tag in ascending
-    tag order. A key with more than `max_tags_per_line` tags (a placeholder identifier
-    shared by many devices can collect a large vocabulary) is spread over several lines by
-    a hash of the tag, each sorted."""
-    sizes = profiles.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_tags_per_line))).cast("long")
-    keyed = profiles.join(sizes, key).withColumn("_chunk", F.pmod(F.xxhash64("tag"), chunks))
+    tag order. The format asks for a whole profile on one line; the long form has no such
+    limit."""
     items = F.sort_array(F.collect_list(F.struct("tag", "weight")))
     text = F.transform(items, lambda s: F.concat(s["tag"], F.lit(":"), s["weight"].cast("string")))
-    grouped = keyed.groupBy(key, "_chunk").agg(text.alias("_items"))
-    return grouped.select(
-        F.concat(F.col(key), F.lit("\t"), F.array_join("_items", "\t")).alias("line")
-    )
+    grouped = profiles.groupBy(key).agg(F.array_join(text, "\t").alias("_items"))
+    return grouped.select(F.concat(F.col(key), F.lit("\t"), F.col("_items")).alias("line"))

@@ -21,10 +21,6 @@ from adpulse.operators import apps, devices, geo
 
 Tagger = Callable[[DataFrame, str], DataFrame]
 
-# A stop-word list up to this size is compiled into the plan as a hash-set membership
-# test; a longer one is applied with a join.
-STOP_WORDS_INLINE_MAX = 100_000
-
 KEYWORD_MIN_CHARS, KEYWORD_MAX_CHARS = 3, 8
 
 
@@ -97,30 +93,31 @@ def device_tagger(device_dict: DataFrame) -> Tagger:
 
 def keyword_tagger(stop_words: DataFrame | None = None) -> Tagger:
     """'K' + each keyword of 3 to 8 characters (code points, counted on the raw item)
-    that is not a stop word, with every ':' removed. Keywords are '|'-separated."""
-    words: list[str] | None = None
-    if stop_words is not None:
-        distinct = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
-        top = distinct.limit(STOP_WORDS_INLINE_MAX + 1).collect()
-        if len(top) > STOP_WORDS_INLINE_MAX:
-            raise ValueError(
-                f"stop-word list longer than {STOP_WORDS_INLINE_MAX} words; "
-                "filter keywords with a join instead"
-            )
-        words = [r.word for r in top]
-
-    def keep(item: Column) -> Column:
-        n = F.char_length(item)
-        cond = (n >= KEYWORD_MIN_CHARS) & (n <= KEYWORD_MAX_CHARS)
-        if words:
-            cond = cond & ~item.isin(words)
-        return cond
+    that is not a stop word, with every ':' removed. Keywords are '|'-separated.
+
+    Stop words are taken out of the distinct keyword texts with a join, whatever their
+    number, and the texts' tags are joined back to the records."""
+
+    def fits(item: Column) -> Column:
+        return F.char_length(item).between(KEYWORD_MIN_CHARS, KEYWORD_MAX_CHARS)
+
+    def as_tags(items: Column) -> Column:
+        return F.array_distinct(F.transform(items, lambda x: F.concat(F.lit("K"), F.replace(x, F.lit(":"), F.lit("")))))
 
     def tagger(log: DataFrame, out: str = "tags") -> DataFrame:
-        items = F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1)
-        kept = F.filter(items, keep)
-        tags = F.transform(kept, lambda x: F.concat(F.lit("K"), F.replace(x, F.lit(":"), F.lit(""))))
-        return log.withColumn(out, F.array_distinct(tags))
+        items = F.filter(F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1), fits)
+        if stop_words is None:
+            return log.withColumn(out, as_tags(items))
+        texts = log.where(F.size(items) > 0).select(F.col("keywords").alias("_keywords"), items.alias("_items")).distinct()
+        words = texts.select("_keywords", F.posexplode("_items").alias("_at", "word"))
+        kept = (
+            words.join(stop_words.select("word"), "word", "left_anti")
+            .groupBy("_keywords").agg(F.sort_array(F.collect_list(F.struct("_at", "word"))).alias("_kept"))
+            .select("_keywords", as_tags(F.col("_kept.word")).alias("_keyword_tags"))
+        )
+        joined = log.drop(out).join(kept, F.col("keywords") == F.col("_keywords"), "left")
+        tags = F.coalesce("_keyword_tags", F.array().cast("array<string>"))
+        return joined.withColumn(out, tags).drop("_keywords", "_keyword_tags")
 
     return tagger
 

@@ -54,11 +54,13 @@ def person_reach_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = log.select("provincename", "cityname", user_key().alias("user_key")).where(
         F.col("user_key").isNotNull()
     )
+    # One row per area and key, so that a key that very many records share is one row.
+    keyed = keyed.groupBy("provincename", "cityname", "user_key").agg(F.count(F.lit(1)).alias("n"))
     joined = keyed.join(persons, "user_key", "left")
     return joined.groupBy("provincename", "cityname").agg(
         F.count_distinct("person_id").alias("persons"),
         F.count_distinct("user_key").alias("user_keys"),
-        F.count(F.lit(1)).alias("records"),
+        F.sum("n").alias("records"),
     )
 
 

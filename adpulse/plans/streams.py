@@ -9,8 +9,8 @@ from adpulse.streaming import run_area_funnel_stream, run_user_profile_stream
 from adpulse.workspace import scratch_path
 
 
-# The log is the file ad_log.parquet among the other tables of the folder.
-LOG_FILES = "ad_log.parquet"
+# The log is one file or a folder of part files; as a pattern, the name stands for either.
+LOG = "{ad_log.parquet}"
 
 
 def streaming_area_funnel_job(
@@ -20,7 +20,7 @@ def streaming_area_funnel_job(
     after all input has been processed."""
     run = scratch_path(spark, "streaming_area_funnel")
     return run_area_funnel_stream(
-        spark, tables_dir, checkpoint or f"{run}/checkpoint", table or f"{run}/table", file_glob=LOG_FILES
+        spark, f"{tables_dir}/{LOG}", checkpoint or f"{run}/checkpoint", table or f"{run}/table"
     )
 
 
@@ -32,9 +32,8 @@ def streaming_user_profiles_job(
     run = scratch_path(spark, "streaming_user_profiles")
     return run_user_profile_stream(
         spark,
-        tables_dir,
+        f"{tables_dir}/{LOG}",
         Tables(spark, tables_dir).taggers(),
         checkpoint or f"{run}/checkpoint",
         table or f"{run}/table",
-        file_glob=LOG_FILES,
     )

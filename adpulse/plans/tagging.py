@@ -133,9 +133,13 @@ def keyword_tag_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketches: a 5% error is five
-# standard deviations away.
-APPROX_RSD = 0.01
+# log2 of the distinct-count sketches' size: a standard error of about 0.7%, and exact
+# counts for small groups.
+SKETCH_BITS = 14
+
+
+def _distinct_estimate(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
 
 
 def approx_tag_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +149,7 @@ def approx_tag_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = T.tag_records(records_with_user(t.ad_log), t.taggers())
     pairs = tagged.select("user_key", F.explode("tags").alias("tag"))
     return pairs.groupBy("tag").agg(
-        F.approx_count_distinct("user_key", APPROX_RSD).cast("double").alias("users_estimate"),
+        _distinct_estimate("user_key").alias("users_estimate"),
         F.count(F.lit(1)).alias("records"),
     )
 
@@ -157,7 +161,7 @@ def approx_users_per_area_job(spark: SparkSession, tables_dir: str) -> DataFrame
         log.where(F.col("user_key").isNotNull())
         .groupBy("provincename", "cityname")
         .agg(
-            F.approx_count_distinct("user_key", APPROX_RSD).cast("double").alias("users_estimate"),
+            _distinct_estimate("user_key").alias("users_estimate"),
             F.count(F.lit(1)).alias("records"),
         )
     )

@@ -21,11 +21,12 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:  # the table does not exist yet
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+    """Complete versions: those whose writer left its completion marker. A missing table has
+    none; any other failure to list the folder is raised."""
+    context = spark.sparkContext
+    markers = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(int(_VERSION.search(str(f.getPath())).group(1)) for f in found)
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:

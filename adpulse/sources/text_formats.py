@@ -15,9 +15,14 @@ def _items(line: str = "line"):
     return F.split(F.col(line), "\t", -1)
 
 
-def _rest(parts):
-    """All items after the key."""
-    return F.slice(parts, 2, F.size(parts) - 1)
+def _keyed_items(lines: DataFrame, key: str, item: str) -> DataFrame:
+    """(key, item) for every item after the key. The key is taken before the items are
+    dealt out: beside them, it would be split off the whole line again for each one."""
+    parts = _items()
+    split = lines.where(F.col("line").isNotNull()).select(
+        F.get(parts, 0).alias(key), F.slice(parts, 2, F.size(parts) - 1).alias("_rest")
+    )
+    return split.select(key, F.explode("_rest").alias(item))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
@@ -26,12 +31,9 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
     Each item splits at its last ':' (tags may contain ':'). Items without ':' or whose
     count is not a 64-bit base-10 integer are skipped. Weights of a repeated (user_key,
     tag) add up, repeated lines included."""
-    parts = _items()
-    exploded = lines.where(F.col("line").isNotNull()).select(
-        F.get(parts, 0).alias("user_key"), F.explode(_rest(parts)).alias("item")
-    )
-    tag = F.regexp_extract("item", r"^(.*):([^:]*)$", 1)
-    count_text = F.regexp_extract("item", r"^(.*):([^:]*)$", 2)
+    exploded = _keyed_items(lines, "user_key", "item")
+    tag = F.regexp_extract("item", r"(?s)^(.*):([^:]*)$", 1)
+    count_text = F.regexp_extract("item", r"(?s)^(.*):([^:]*)$", 2)
     count = F.when(count_text.rlike(INT64_PATTERN), count_text.try_cast("bigint"))
     parsed = exploded.where(F.col("item").contains(":")).select(
         "user_key", tag.alias("tag"), count.alias("count")
@@ -46,10 +48,7 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
 def parse_identity_lines(lines: DataFrame) -> DataFrame:
     """(user_key, person_id) from lines 'person<TAB>alias<TAB>...', one row per distinct
     pair; empty aliases are skipped."""
-    parts = _items()
-    pairs = lines.where(F.col("line").isNotNull()).select(
-        F.get(parts, 0).alias("person_id"), F.explode(_rest(parts)).alias("user_key")
-    )
+    pairs = _keyed_items(lines, "person_id", "user_key")
     return pairs.where(F.col("user_key") != "").select("user_key", "person_id").distinct()
 
 
@@ -59,11 +58,12 @@ def parse_name_groups(lines: DataFrame) -> DataFrame:
     return lines.select(*keep, F.array_remove(_items(), "").alias("names"))
 
 
-def parse_edge_lines(lines: DataFrame) -> DataFrame:
-    """(src, dst) from whitespace-separated 'src dst' lines; other lines are skipped."""
+def parse_edge_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """(src, dst) from whitespace-separated 'src dst' lines whose ids are of `id_type`
+    ("string" for record links); other lines are skipped."""
     parts = F.split(F.trim(F.col("line")), r"\s+", -1)
     edges = lines.select(
-        F.get(parts, 0).try_cast("bigint").alias("src"),
-        F.get(parts, 1).try_cast("bigint").alias("dst"),
+        F.get(parts, 0).try_cast(id_type).alias("src"),
+        F.get(parts, 1).try_cast(id_type).alias("dst"),
     )
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())

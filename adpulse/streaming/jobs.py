@@ -30,13 +30,11 @@ PROFILE_KEYS = ["user_key", "tag"]
 
 
 def read_log_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The typed log files in the folder `source` (only names matching `file_glob`, if
-    given) as a stream. The schema is taken from the files already there, so at least
+    """The typed log files in `source`, a folder or a pattern of paths, as a stream. The schema is taken from the files already there, so at least
     one must exist."""
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
-    reader = spark.readStream.options(**options).schema(spark.read.options(**options).parquet(source).schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -69,13 +67,12 @@ def run_area_funnel_stream(
     rules: str = "independent",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> DataFrame | None:
     """Keeps the province/city funnel of the log files under `source` in the keyed
     table `table`. With `available_now` the query processes what has arrived and stops;
     started again on the same checkpoint it resumes after the last committed batch.
     Returns the table's latest version (None before the first batch)."""
-    stream = read_log_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_log_stream(spark, source, max_files_per_trigger)
     totals = stream.groupBy(*AREA_KEYS).agg(*funnel_aggregations(rules))
     _run_upserting(totals, AREA_KEYS, checkpoint, table, "area_funnel", available_now)
     return read_table_version(spark, table)
@@ -89,12 +86,11 @@ def run_user_profile_stream(
     table: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> DataFrame | None:
     """Keeps the (user_key, tag, weight) profiles of the log files under `source` in the
     keyed table `table`. The dictionaries behind `taggers` are static; each record is
     tagged as it arrives and its tags are counted into the running per-user totals."""
-    stream = read_log_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_log_stream(spark, source, max_files_per_trigger)
     tagged = tag_records(records_with_user(stream), taggers)
     counts = (
         tagged.select("user_key", F.explode("tags").alias("tag"))

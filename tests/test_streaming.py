@@ -62,3 +62,18 @@ def test_user_profile_stream_matches_batch_profiles(spark, tables_dir, out_dir):
     result = run_user_profile_stream(spark, f"{out_dir}/in", taggers, ckpt, table)
     expected = user_profiles(t.ad_log, taggers)
     assert rows_of(result.select("user_key", "tag", "weight").collect()) == rows_of(expected.collect())
+
+
+def test_streams_read_a_folder_of_part_files(spark, tables_dir, out_dir):
+    from adpulse.plans import reports, streams, tagging
+
+    for name in os.listdir(tables_dir):
+        if name != "ad_log.parquet":
+            os.symlink(f"{tables_dir}/{name}", f"{out_dir}/{name}")
+    spark.read.parquet(f"{tables_dir}/ad_log.parquet").repartition(3).write.parquet(f"{out_dir}/ad_log.parquet")
+    for stream, batch in (
+        (streams.streaming_area_funnel_job, reports.area_funnel_job),
+        (streams.streaming_user_profiles_job, tagging.user_profiles_job),
+    ):
+        expected = batch(spark, tables_dir)
+        assert rows_of(stream(spark, out_dir).select(expected.columns).collect()) == rows_of(expected.collect())

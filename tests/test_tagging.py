@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators import tags as T
 from adpulse.functions.geohash import geohash, parse_coordinate
 from adpulse.plans import tagging
 from conftest import assert_same, duck
@@ -62,7 +63,7 @@ def test_approx_distinct_users_close_to_exact(spark, tables_dir, job, keys, col)
     assert got
     for r in got:
         assert r[col] is not None and r["n"] is not None
-        assert abs(r[col] - r["n"]) <= max(2, 0.05 * r["n"])
+        assert abs(r[col] - r["n"]) <= 0.05 * r["n"]
 
 
 def test_approx_winprice_quantiles_close_to_exact(spark, tables_dir):
@@ -75,3 +76,13 @@ def test_approx_winprice_quantiles_close_to_exact(spark, tables_dir):
     for p, n, p50 in rows:
         assert got[p].wins == n
         assert got[p].p50 == pytest.approx(p50, rel=0.05, abs=1e-9)
+
+
+def test_any_number_of_stop_words(spark):
+    # Made-up keywords and stop words.
+    log = spark.createDataFrame([("w00005|good|w99999|a:bc",), ("",), (None,), ("w00005",), ("good|x",)], "keywords string")
+    stop = spark.range(100_001).selectExpr("format_string('w%05d', id) word")
+    got = T.keyword_tagger(stop)(log, "tags").collect()
+    assert sorted((r.keywords or "", r.tags) for r in got) == [
+        ("", []), ("", []), ("good|x", ["Kgood"]), ("w00005", []), ("w00005|good|w99999|a:bc", ["Kgood", "Kabc"]),
+    ]

@@ -50,12 +50,37 @@ def test_profile_item_parsing(spark):
     assert got == [("IM#1", "APPa:b", 3), ("IM#1", "ZPx", 7), ("MC#2", "K", 4)]
 
 
-def test_large_profiles_split_over_lines(spark):
+def test_large_profile_is_one_line(spark):
     from adpulse.operators.profiles import profile_lines
 
-    rows = [("IM#big", f"K{i:03d}", i + 1) for i in range(25)] + [("MC#small", "LC01", 2)]
-    profiles = spark.createDataFrame(rows, "user_key string, tag string, weight bigint")
-    lines = profile_lines(profiles, max_tags_per_line=10)
-    keys = [r.line.split("\t")[0] for r in lines.collect()]
-    assert keys.count("IM#big") >= 3 and keys.count("MC#small") == 1
-    assert rows_of(parse_profile_lines(lines).collect()) == rows_of(profiles.collect())
+    big = spark.range(150_000).selectExpr("'IM#big' user_key", "concat('K', id) tag", "id + 1 weight")
+    profiles = big.union(spark.createDataFrame([("MC#small", "LC01", 2)], big.schema))
+    lines = profile_lines(profiles)
+    assert lines.count() == 2
+    assert parse_profile_lines(lines).exceptAll(profiles).isEmpty()
+
+
+def test_tags_with_line_separators_are_kept(spark):
+    # A made-up tag.
+    lines = spark.createDataFrame([("IM#1\tKa\rb:3\tKc\u2028d:4",)], "line string")
+    assert sorted(tuple(r)[1:] for r in parse_profile_lines(lines).collect()) == [("Ka\rb", 3), ("Kc\u2028d", 4)]
+
+
+def test_large_person_and_record_links_read_back(spark, tables_dir, out_dir):
+    from adpulse.operators.identity import identity_map_lines
+    from adpulse.sources.text_formats import parse_edge_lines, parse_identity_lines
+
+    person = spark.range(1001).selectExpr("concat('IM#', id) user_key", "'IM#0' person_id")
+    assert parse_identity_lines(identity_map_lines(person)).exceptAll(person).isEmpty()
+    identity.identity_graph_job(spark, tables_dir, out_dir)
+    stored = spark.read.text(f"{out_dir}/record_links").withColumnRenamed("value", "line")
+    links = identity.link_records_job(spark, tables_dir)
+    assert rows_of(parse_edge_lines(stored, "string").collect()) == rows_of(links.collect())
+
+
+def test_exports_need_a_database_on_a_cluster():
+    from types import SimpleNamespace
+
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError):
+        exports._db_target(cluster, None, None, "t")

@@ -14,6 +14,7 @@ the signatures (insertions and deletions).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ def _signature(data: np.ndarray, rolling: np.ndarray, block: int) -> str:
     return ALPHABET[(mixed ^ (mixed >> np.uint32(13))) * np.uint32(2246822519) >> np.uint32(26)].tobytes().decode()
 
 
+@lru_cache(maxsize=1)  # of neighbours, the second text of a pair is the first of the next
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a whole text; null and empty texts have "3::"."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)

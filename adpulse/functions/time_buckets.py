@@ -25,3 +25,21 @@ def request_hour(c: Column | str = "requestdate") -> Column:
     c = F.col(c) if isinstance(c, str) else c
     second = F.get(_tokens(c), 1)
     return F.when(F.char_length(second) >= 2, F.substring(second, 1, 2))
+
+
+def request_second(c: Column | str = "requestdate") -> Column:
+    """Seconds since 1970 of a valid 'yyyy-MM-dd HH:mm:ss' text, read as UTC whatever the
+    session's time zone; spaces around it are ignored. Null for any other text."""
+    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    day = F.unix_date(F.substring(t, 1, 10).try_cast("date")).cast("bigint")
+    hour, minute, second = (F.substring(t, at, 2).try_cast("int") for at in (12, 15, 18))
+    valid = t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return F.when(valid, day * 86400 + hour * 3600 + minute * 60 + second)
+
+
+def calendar_day(c: Column | str = "requestdate") -> Column:
+    """The date in the first ten characters after leading spaces, written yyyy-MM-dd or
+    yyyy/MM/dd; null if they are no valid date."""
+    head = F.substring(F.ltrim(F.col(c) if isinstance(c, str) else c), 1, 10)
+    valid = head.rlike(r"\A[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z")
+    return F.when(valid, F.replace(head, F.lit("/"), F.lit("-")).try_cast("date"))

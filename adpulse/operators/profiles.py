@@ -26,13 +26,14 @@ def records_with_user(log: DataFrame) -> DataFrame:
     return with_user_key(log).where(F.col("user_key").isNotNull())
 
 
-def user_profiles(log: DataFrame, taggers: Sequence[Tagger]) -> DataFrame:
+def user_profiles(log: DataFrame, taggers: Sequence[Tagger], by: Sequence[str] = ()) -> DataFrame:
     """(user_key, tag, weight): per user, the number of records carrying each tag.
 
-    Records without a user key are skipped; a tag counts once per record."""
+    Records without a user key are skipped; a tag counts once per record. With `by`, columns
+    of the log that come first in the result, there is a profile for each of their values."""
     tagged = tag_records(records_with_user(log), taggers)
-    pairs = tagged.select("user_key", F.explode("tags").alias("tag"))
-    return pairs.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    pairs = tagged.select(*by, "user_key", F.explode("tags").alias("tag"))
+    return pairs.groupBy(*by, "user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def merge_profiles(profiles: DataFrame, identity_map: DataFrame) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import user_key
 from adpulse.operators import identity
-from adpulse.operators.profiles import merge_profiles, profile_lines, user_profiles
+from adpulse.operators.funnel import MEASURES, funnel_report
+from adpulse.operators.graph import connected_components
+from adpulse.operators.profiles import merge_profiles, profile_lines, records_with_user, user_profiles
 from adpulse.plans.common import Tables
 from adpulse.sinks.files import write_text_lines
-from adpulse.sources.text_formats import parse_identity_lines, parse_profile_lines
+from adpulse.sources.text_formats import (
+    parse_identity_lines, parse_profile_lines, parse_record_link_lines, record_link_lines,
+)
 from adpulse.plans.tagging import PARSE_PROFILE_LINES_SQL
 from adpulse.workspace import materialize, scratch_path
 
@@ -31,12 +35,39 @@ def identity_graph_job(spark: SparkSession, tables_dir: str, target: str | None
     log = Tables(spark, tables_dir).ad_log
     base = target or scratch_path(spark, "identity_graph")
     edges = identity.link_records(log)
-    write_text_lines(edges.select(F.concat_ws("\t", "src", "dst").alias("line")), f"{base}/record_links")
+    write_text_lines(record_link_lines(edges), f"{base}/record_links")
     persons = materialize(identity.resolve_identities(log), spark, "identity_map")
     write_text_lines(identity.identity_map_lines(persons), f"{base}/identity_map")
     return persons
 
 
+def identity_map_update_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The stored person map updated with the log, written as text and returned."""
+    t = Tables(spark, tables_dir)
+    updated = identity.update_identity_map(parse_identity_lines(t.identity_lines), t.ad_log)
+    updated = materialize(updated, spark, "identity_map")
+    write_text_lines(identity.identity_map_lines(updated), target or scratch_path(spark, "identity_map_text"))
+    return updated
+
+
+def record_groups_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every log record with the smallest record of its person. The links between records are
+    written as text, and the groups are built from what the files hold."""
+    path = target or scratch_path(spark, "record_links")
+    write_text_lines(record_link_lines(identity.link_records(Tables(spark, tables_dir).ad_log)), path)
+    links = parse_record_link_lines(spark.read.text(path).withColumnRenamed("value", "line"))
+    return connected_components(links).select(F.col("id").alias("sessionid"), "component")
+
+
+def person_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The independent-rule funnel per resolved person. Records are summed per user key first,
+    so a key that very many records share joins its person as one row."""
+    log = Tables(spark, tables_dir).ad_log
+    per_key = funnel_report(records_with_user(log), ["user_key"])
+    joined = per_key.join(identity.resolve_identities(log), "user_key")
+    return joined.groupBy("person_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
 def link_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star edges between records sharing an identifier."""
     return identity.link_records(Tables(spark, tables_dir).ad_log)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions import user_key
+from adpulse.functions import request_day, user_key
 from adpulse.operators import tags as T
 from adpulse.operators.profiles import profile_lines, records_with_user, user_profiles
 from adpulse.plans.common import Tables
@@ -77,6 +77,13 @@ def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_profiles(t.ad_log, t.taggers())
 
 
+def daily_user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User profiles per request day: the batches that a daily profile upsert applies.
+    Records without a valid request time form a batch of their own, with a null day."""
+    t = Tables(spark, tables_dir)
+    return user_profiles(t.ad_log.withColumn("day", request_day("requestdate")), t.taggers(), by=["day"])
+
+
 def profiles_with_device_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User profiles whose tag set also holds the device codes."""
     t = Tables(spark, tables_dir)

@@ -58,6 +58,19 @@ def parse_name_groups(lines: DataFrame) -> DataFrame:
     return lines.select(*keep, F.array_remove(_items(), "").alias("names"))
 
 
+def record_link_lines(links: DataFrame) -> DataFrame:
+    """Text lines 'src dst' of links between records. Ids are URL-encoded, which leaves letters,
+    digits and '-' as they are and keeps spaces and line breaks within an id apart from the
+    format's own."""
+    return links.select(F.concat_ws(" ", F.url_encode("src"), F.url_encode("dst")).alias("line"))
+
+
+def parse_record_link_lines(lines: DataFrame) -> DataFrame:
+    """(src, dst) from lines of `record_link_lines`, the ids exactly as they were."""
+    ids = F.split("line", " ", -1)
+    return lines.select(F.url_decode(F.get(ids, 0)).alias("src"), F.url_decode(F.get(ids, 1)).alias("dst"))
+
+
 def parse_edge_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """(src, dst) from whitespace-separated 'src dst' lines whose ids are of `id_type`
     ("string" for record links); other lines are skipped."""

@@ -70,24 +70,22 @@ def build_business_areas(responses: DataFrame, precision: int = CELL_PRECISION)
     return cells.groupBy("geohash").agg(F.max("business").alias("business"))
 
 
-def business_area_dictionary(log: DataFrame, responses: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
-    """The dictionary for the log's own points: in-range distinct points matched to
-    their stored answers by exact text, reduced to one business string per cell."""
-    points = in_range_points(log)
+def business_area_dictionary(points: DataFrame, responses: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
+    """The dictionary for a log's own points (lat, lon) inside the service area: matched to
+    their stored answers by exact text, and reduced to one business string per cell."""
     answers = business_answers(responses).select("lat", "lon", "business")
     matched = points.join(answers, ["lat", "lon"], "inner")
     cells = assign_geo_cells(matched, precision)
     return cells.groupBy("geohash").agg(F.max("business").alias("business"))
 
 
-def upsert_business_areas(current: DataFrame | None, batch: DataFrame, day_col: Column) -> DataFrame:
-    """Merges one batch (geohash, business) into the dictionary table (geohash, business,
-    updated_day): batch cells take the batch value and day, other cells keep theirs."""
-    new = batch.select("geohash", "business", day_col.alias("updated_day"))
-    if current is None:
-        return new
-    kept = current.join(batch.select("geohash"), "geohash", "left_anti")
-    return kept.unionByName(new)
+def latest_business_areas(responses: DataFrame, day: str, precision: int = CELL_PRECISION) -> DataFrame:
+    """(geohash, business, <day>) from stored answers: per cell, the greatest business string
+    of the latest day that names one. That is what applying the days' answers one after
+    another leaves, in one aggregation. Answers without a day are left out."""
+    answers = extract_business(responses.where(F.col(day).isNotNull()), keep=[day]).where(F.col("business") != "")
+    latest = assign_geo_cells(answers, precision).groupBy("geohash").agg(F.max(F.struct(day, "business")).alias("_last"))
+    return latest.select("geohash", "_last.business", f"_last.{day}")
 
 
 def with_record_cell(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:

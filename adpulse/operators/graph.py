@@ -111,7 +111,7 @@ def component_members(cc: DataFrame) -> DataFrame:
     whole component, so this suits reporting on components of moderate size; the long
     (id, component) form is the scalable one."""
     return cc.groupBy("component").agg(
-        F.count_distinct("id").alias("size"), F.sort_array(F.collect_set("id")).alias("ids")
+        F.count("id").alias("size"), F.sort_array(F.collect_set("id")).alias("ids")
     )
 
 

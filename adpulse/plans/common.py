@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators.geo import build_business_areas
 from adpulse.operators.tags import Tagger, default_taggers
 from adpulse.sources.dictionaries import app_dictionary_from_catalog, device_dictionary
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log_table, read_table
 
 
 class Tables:
@@ -23,6 +23,10 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
 
+    @property
+    def ad_log(self) -> DataFrame:
+        return read_log_table(self.spark, self.dir)
+
     def app_dict(self, layout: str = "colon") -> DataFrame:
         return app_dictionary_from_catalog(self.app_catalog, layout)
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import non_blank, request_day, request_hour
 from adpulse.operators import funnel
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ad_log")
+    return read_log_table(spark, tables_dir)
 
 
 def area_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:

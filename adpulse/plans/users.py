@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import users
 from adpulse.plans.records import USER_KEY_SQL_EXPR
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log_table
 
 
 def click_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ad click with the latest impression that can have led to it."""
-    return users.attribute_clicks(read_table(spark, tables_dir, "ad_log"))
+    return users.attribute_clicks(read_log_table(spark, tables_dir))
 
 
 def advertiser_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users saw each advertiser's ads once, twice and so on."""
-    return users.advertiser_frequency(read_table(spark, tables_dir, "ad_log"))
+    return users.advertiser_frequency(read_log_table(spark, tables_dir))
 
 
 def user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each day's new users come back on later days."""
-    return users.user_retention(read_table(spark, tables_dir, "ad_log"))
+    return users.user_retention(read_log_table(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -6,6 +6,8 @@ otherwise malformed JSON yields no business names rather than partial ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ def business_column(body: Column, poi_fallback: bool = False) -> Column:
     return F.when(business != "", business).when(poi_tag != "", poi_tag)
 
 
-def extract_business(responses: DataFrame, poi_fallback: bool = False) -> DataFrame:
-    """(lat, lon, business) of every answer with status 200, repeats kept."""
+def extract_business(responses: DataFrame, poi_fallback: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """(lat, lon, business) of every answer with status 200, repeats kept; columns named in
+    `keep` follow."""
     return responses.where(F.col("status") == 200).select(
-        "lat", "lon", business_column(F.col("body"), poi_fallback).alias("business")
+        "lat", "lon", business_column(F.col("body"), poi_fallback).alias("business"), *keep
     )

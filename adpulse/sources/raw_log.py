@@ -83,17 +83,14 @@ def convert_log(lines: DataFrame, target: str, partition_by_day: bool = False) -
 
 
 def _zero_filled(fields: Column) -> Column:
-    """True when a numeric field among the first 85 is non-empty but not a number.
-    Fields past the end of a short line read as null, so short lines give null."""
-    bad = []
-    for i, (_, kind) in enumerate(LOG_FIELDS):
-        if kind in ("i", "d"):
-            f = F.get(fields, i)
-            bad.append((f != "") & ~(is_int_text(f) if kind == "i" else is_double_text(f)))
-    out = bad[0]
-    for b in bad[1:]:
-        out = out | b
-    return out
+    """True when a numeric field among the first 85 is non-empty but not a number. The test
+    stands once for all fields of a type: one for each makes more code than Spark compiles."""
+
+    def any_bad(kind: str, is_number) -> Column:
+        texts = F.array(*[F.get(fields, i) for i, (_, k) in enumerate(LOG_FIELDS) if k == kind])
+        return F.exists(texts, lambda f: (f != "") & ~is_number(f))
+
+    return any_bad("i", is_int_text) | any_bad("d", is_double_text)
 
 
 def ingest_file_summary(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed ad log of a data folder, under the names of the log format."""
+    return read_log(spark, f"{tables_dir.rstrip('/')}/ad_log.parquet")
+
+
 def read_log(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """The typed ad log at `path`; optionally registered as a temporary SQL view.
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from adpulse.plans import ingest
 from adpulse.schema import LOG_FIELDS
+from adpulse.sinks.files import write_text_lines
 from adpulse.sources.raw_log import convert_log, parse_raw_log
+from adpulse.sources.tables import read_log
 from conftest import duck, rows_of
 
 
@@ -90,3 +92,16 @@ def test_ingest_file_summary_brute_force(spark, request, which):
     got = {r.file_name: [r.lines, r.kept, r.dropped, r.extra_fields, r.zero_filled]
            for r in ingest.ingest_file_summary_job(spark, d).collect()}
     assert got == want
+
+
+def test_convert_log_reads_compressed_text_files(spark, tables_dir, out_dir):
+    lines = spark.read.parquet(f"{tables_dir}/log_lines.parquet").select("line")
+    write_text_lines(lines, f"{out_dir}/raw", compression="bzip2")
+    ingest.convert_log_job(spark, f"{out_dir}/raw", f"{out_dir}/typed")
+    assert rows_of(read_log(spark, f"{out_dir}/typed").collect()) == rows_of(parse_raw_log(lines).collect())
+
+
+def test_read_log_accepts_older_longitude_names(spark, out_dir):
+    spark.createDataFrame([("1.5", "a")], "long1 string, sessionid string").write.parquet(f"{out_dir}/old")
+    assert read_log(spark, f"{out_dir}/old", view="old_log").columns == ["long", "sessionid"]
+    assert spark.sql("SELECT long FROM old_log").collect() == [("1.5",)]

@@ -84,3 +84,17 @@ def test_exports_need_a_database_on_a_cluster():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://host:7077"))
     with pytest.raises(ValueError):
         exports._db_target(cluster, None, None, "t")
+
+
+def test_business_area_dictionary_equals_a_direct_join(spark, tables_dir):
+    from adpulse.operators.geo import assign_geo_cells
+    from adpulse.plans import geo
+
+    con = duck(tables_dir)
+    matched = con.sql(f"SELECT p.lat, p.lon, b.business FROM ({geo.IN_RANGE_POINTS_SQL}) p "
+                      f"JOIN ({geo.EXTRACT_BUSINESS_SQL}) b USING (lat, lon) WHERE b.business <> ''").fetchall()
+    want = {}
+    for r in assign_geo_cells(spark.createDataFrame(matched, "lat string, lon string, business string")).collect():
+        want[r.geohash] = max(want.get(r.geohash, ""), r.business, key=lambda s: s.encode())
+    got = geo.business_area_dictionary_job(spark, tables_dir).collect()
+    assert {r.geohash: r.business for r in got} == want and len(got) == len(want)

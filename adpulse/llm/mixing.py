@@ -3,8 +3,8 @@
 Documents may belong to several sources. They are summed by membership pattern, and a
 min-cost flow routes the words of the patterns to the quotas of their sources: the first use
 of a word is free and each repetition costs more than the one before, so documents repeat
-only where a quota can't be met otherwise. Each pattern then takes its share of documents in
-the order of a seeded hash.
+only where a quota can't be met otherwise. Each pattern then goes through its documents in the
+order of a seeded hash and takes each that still fits its share.
 
 The driver holds one row per pattern, never documents.
 """
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adpulse.workspace import materialize
 
 ROWS_PER_BIN = 10_000
+LAST = 1 << 62  # beyond every bin
 
 
 def word_count(text: Column) -> Column:
@@ -96,6 +97,48 @@ def route(patterns: dict[str, tuple[list, int]], targets: dict[str | None, float
     return {n: sum(room[("pattern", n)][("copy", n, k)] for k in range(copies)) for n in patterns}
 
 
+def fill(group: pd.DataFrame) -> pd.DataFrame:
+    """Takes the documents of one bin that still fit, in the order of the draw."""
+    group = group.sort_values(["_draw", "mix_size"], kind="stable").reset_index(drop=True)
+    room, extra = int(group["_room"].iloc[0]) if len(group) else 0, []
+    for size in group["mix_size"]:
+        extra.append(int(size <= room))
+        room -= size * extra[-1]
+    return group.assign(mix_copies=group["mix_copies"] + extra)
+
+
+def fill_steps(draws: DataFrame, shares: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
+    """(pattern, bin before, mark, most, room) of each step by which the patterns fill their
+    shares: between the two bins every document of at most `most` words fits; in the bin at the
+    mark, `room` words are left for those that fit one by one. What that bin can't use passes on
+    to the bins behind it, as a further step."""
+    spark = draws.sparkSession
+    steps, open_ = [], {p: (-1, room) for p, room in shares.items()}
+    while any(room for _, room in open_.values()):
+        at = spark.createDataFrame([(p, *x) for p, x in open_.items() if x[1]], "_pattern string, _after bigint, _most bigint")
+        fits = draws.join(F.broadcast(at), "_pattern").where(
+            (F.col("_bin") > F.col("_after")) & F.col("mix_size").between(F.lit(1), F.col("_most"))
+        )
+        sums = fits.groupBy("_pattern", "_bin", "_most").agg(F.sum("mix_size").alias("words"))
+        before = F.sum("words").over(Window.partitionBy("_pattern").orderBy("_bin")) - F.col("words")
+        marks = (
+            sums.withColumn("before", before)
+            .where((F.col("before") <= F.col("_most")) & (F.col("_most") < F.col("before") + F.col("words")))
+            .select("_pattern", "_bin", (F.col("_most") - F.col("before")).alias("_room"))
+        )
+        there = fits.select("_pattern", "_bin", "_draw", "mix_size", F.lit(0).alias("mix_copies")).join(F.broadcast(marks), ["_pattern", "_bin"])
+        used = there.groupBy("_pattern", "_bin").applyInPandas(fill, there.schema).groupBy("_pattern", "_bin", "_room").agg(
+            F.sum(F.col("mix_size") * F.col("mix_copies")).alias("used")
+        )
+        marked = {p: (b, room, room - n) for p, b, room, n in used.collect()}
+        for p, (after, most) in open_.items():
+            mark, room, left = marked.get(p, (LAST, 0, 0)) if most else (LAST, 0, 0)
+            steps.append((p, after, mark, most, room))
+            open_[p] = (mark, left)
+        open_ = {p: x for p, x in open_.items() if x[0] < LAST}
+    return steps + [(p, after, LAST, 0, 0) for p, (after, _) in open_.items()]
+
+
 def mix_sources(
     documents: DataFrame, sources: Column, share: float = 1.5, weights: Sequence[float] = (3, 1, 2),
     copies: int = 2, seed: int = 42, key: str = "doc_id", text: str = "text",
@@ -106,15 +149,20 @@ def mix_sources(
     `sources` is the array of a document's sources; null is a source like any other. A document
     is taken whole, at most `copies` times. Documents without words fill no quota and may be
     taken or not. Equal keys draw equal hashes. Columns of those two names are replaced."""
-    bins = math.ceil(max(1, documents.count()) / ROWS_PER_BIN)
+    pattern = F.to_json(F.array_sort(F.array_distinct(sources)))
+    # Each pattern has bins by its own size, so that a small one is filled from all its documents.
+    bins = documents.sparkSession.createDataFrame(
+        [(p, math.ceil(n / ROWS_PER_BIN)) for p, n in documents.groupBy(pattern).count().collect()], "_pattern string, _bins int"
+    )
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 1)
     sized = (
         documents.withColumn("mix_size", word_count(F.col(text)))
-        .withColumn("_pattern", F.to_json(F.array_sort(F.array_distinct(sources))))
-        .withColumn("_bin", F.floor(drawn / F.lit(2.0**63) * bins).cast("bigint"))
+        .withColumn("_pattern", pattern)
+        .join(F.broadcast(bins), "_pattern")
+        .withColumn("_bin", F.floor(drawn / F.lit(2.0**63) * F.col("_bins")).cast("bigint"))
     )
-    sums = materialize(sized.groupBy("_pattern", "_bin").agg(F.sum("mix_size").alias("words")), documents.sparkSession, "mixing")
-    patterns = {r[0]: (json.loads(r[0]), r[1]) for r in sums.groupBy("_pattern").agg(F.sum("words")).collect()}
+    draws = materialize(sized.select("_pattern", "_bin", drawn.alias("_draw"), "mix_size"), documents.sparkSession, "mixing")
+    patterns = {r[0]: (json.loads(r[0]), r[1]) for r in draws.groupBy("_pattern").agg(F.sum("mix_size")).collect()}
     sizes: dict[str | None, int] = {}
     for members, words in patterns.values():
         for s in members:
@@ -122,31 +170,19 @@ def mix_sources(
     targets = source_targets(sizes, share, weights, float(copies))
     taken = route(patterns, targets, copies)
 
-    # Whole copies for all, one more for the documents before a mark in the order of the draw.
-    rest = [(p, *(divmod(taken[p], n) if n else (0, 0))) for p, (_, n) in patterns.items()]
-    plan = documents.sparkSession.createDataFrame(rest, "_pattern string, _whole int, _rest bigint")
-    before = F.sum("words").over(Window.partitionBy("_pattern").orderBy("_bin")) - F.col("words")
-    marks = (
-        sums.withColumn("before", before).join(F.broadcast(plan), "_pattern")
-        .where((F.col("before") <= F.col("_rest")) & (F.col("_rest") < F.col("before") + F.col("words")))
-        .select("_pattern", F.col("_bin").alias("_mark"), (F.col("_rest") - F.col("before")).alias("_room"))
+    # Whole copies for all, one more for the documents that fit the rest.
+    whole = {p: divmod(taken[p], n) if n else (0, 0) for p, (_, n) in patterns.items()}
+    steps = fill_steps(draws, {p: rest for p, (_, rest) in whole.items()})
+    plan = documents.sparkSession.createDataFrame(
+        [(*step, whole[step[0]][0]) for step in steps], "_of string, _after bigint, _mark bigint, _most bigint, _room bigint, _whole int"
     )
-    plan = F.broadcast(plan.join(marks, "_pattern", "left").drop("_rest"))  # one row per pattern
-    planned = sized.join(plan, "_pattern")
-    clear = planned.where(~F.col("_bin").eqNullSafe(F.col("_mark"))).withColumn(
-        "mix_copies", F.col("_whole") + F.coalesce(F.col("_bin") < F.col("_mark"), F.lit(False)).cast("int")
+    planned = sized.join(
+        F.broadcast(plan), (F.col("_pattern") == F.col("_of")) & (F.col("_bin") > F.col("_after")) & (F.col("_bin") <= F.col("_mark"))
+    )
+    clear = planned.where(F.col("_bin") < F.col("_mark")).withColumn(
+        "mix_copies", F.col("_whole") + ((F.col("_most") > 0) & (F.col("mix_size") <= F.col("_most"))).cast("int")
     )
     marked = planned.where(F.col("_bin") == F.col("_mark")).withColumn("_draw", drawn).withColumn("mix_copies", F.col("_whole"))
-
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        """Takes the documents that still fit, in the order of the draw."""
-        group = group.sort_values(["_draw", "mix_size"], kind="stable").reset_index(drop=True)
-        room, extra = int(group["_room"].iloc[0]) if len(group) else 0, []
-        for size in group["mix_size"]:
-            extra.append(int(size <= room))
-            room -= size * extra[-1]
-        return group.assign(mix_copies=group["mix_copies"] + extra)
-
-    filled = marked.groupBy("_pattern").applyInPandas(fill, marked.schema)
+    filled = marked.groupBy("_pattern", "_bin").applyInPandas(fill, marked.schema)
     columns = [*[c for c in documents.columns if c not in ("mix_size", "mix_copies")], "mix_size", "mix_copies"]
     return clear.select(columns).unionByName(filled.select(columns)), sizes, targets

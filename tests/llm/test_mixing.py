@@ -42,5 +42,19 @@ def test_sources_come_near_their_targets(spark, monkeypatch):
     assert sorted((r.doc_id, r.mix_copies) for r in again) == sorted((r.doc_id, r.mix_copies) for r in rows)
 
 
+def test_small_source_in_a_large_table_is_filled_from_all_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_BIN", 50)
+    rng = random.Random(4)
+    sources = ["large"] * 4000 + [f"small{i % 8}" for i in range(240)]
+    docs = documents(spark, [prose(rng, rng.randrange(1, 80)) for _ in sources], sources)
+    mixed, _, targets = mixing.mix_sources(docs, F.array("source"), 1.0, [60] + [1] * 8)
+    rows = mixed.collect()
+    for s in set(sources) - {"large"}:
+        own = [r for r in rows if r.source == s]
+        missing = round(targets[s]) - sum(r.mix_size * r.mix_copies for r in own)
+        least = min(r.mix_copies for r in own)
+        assert 0 <= missing < min(r.mix_size for r in own if r.mix_copies == least), s
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(documents(spark, []), F.array("source"))[0].count() == 0

@@ -9,13 +9,14 @@ import zlib
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import piecewise_hash, quality, toxicity
 from adpulse.llm.decontaminate import find_benchmark_text
 from adpulse.llm.labelled import held_out, labelled_sample, with_score
 from adpulse.llm.language_model import score_texts
+from adpulse.llm.merkle import row_digest, verify_rows
 from adpulse.llm.mixing import mix_sources
 from adpulse.llm.sharding import add_region, assign_shards, storage_tree
 from adpulse.llm.simhash import near_duplicates
@@ -143,3 +144,22 @@ def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of each document; the model learns from nine tenths of them."""
     documents = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 10))
     return score_texts(documents, "held_out")
+
+
+def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, and a trial of it: some documents claim one character
+    more when they are checked, which their proofs must reveal."""
+    documents = read_table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def digest(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = documents.select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("recorded"),
+        F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"),
+    ).withColumn("found", F.coalesce("changed", "recorded"))
+    return verify_rows(rows, "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.translate("proof", "<>-", "").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
+    )

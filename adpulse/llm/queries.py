@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import piecewise_hash, quality, toxicity
+from adpulse.llm.collocations import collocations
 from adpulse.llm.decontaminate import find_benchmark_text
+from adpulse.llm.impact_search import search
 from adpulse.llm.labelled import held_out, labelled_sample, with_score
 from adpulse.llm.language_model import score_texts
 from adpulse.llm.merkle import row_digest, verify_rows
@@ -163,3 +165,17 @@ def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root",
         F.sha2(F.translate("proof", "<>-", "").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
     )
+
+
+def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows with the highest inner products for every hundredth embedding, whose
+    components count in 1024ths, rounded down."""
+    embeddings = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = embeddings.where(F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    vectors = finite.select("vec_id", F.transform("x", lambda x: F.floor(1024 * x)).alias("vector"))
+    return search(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest phrases of each language among those that occur 100 times or more."""
+    return collocations(read_table(spark, tables_dir, "documents"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.arrays import pack, pack_sorted, unpack, unpack_sorted
 from adpulse.llm.numbering import numbered
-from adpulse.operators.lookup import bounded_broadcast
+from adpulse.operators.lookup import BROADCAST_MAX_BYTES, bounded_broadcast, fits_broadcast
 from adpulse.workspace import materialize
 
 # Text that one block holds, but for a longer single text.
@@ -119,15 +119,32 @@ def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def frequent_pairs(relation: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-    """The relation of the next length of a block: its joined phrases that are frequent."""
-    if not len(relation) or not len(frequent):
-        return _relation("", np.zeros(0), np.zeros(0))
-    places, pairs = join_neighbours(relation["places"].iloc[0], relation["phrases"].iloc[0])
-    frequent = frequent.sort_values("pair")
-    known, ids = frequent["pair"].to_numpy(), frequent["id"].to_numpy()
-    at = np.searchsorted(known, pairs).clip(max=len(known) - 1)
-    kept = known[at] == pairs
-    return _relation(relation["block"].iloc[0], places[kept], ids[at[kept]])
+    """The relation of the next length: the joined phrases that are in `frequent` (pair, id),
+    which is sorted by pair."""
+    known, ids, blocks = frequent["pair"].to_numpy(), frequent["id"].to_numpy(), []
+    for block, places, phrases in zip(relation["block"], relation["places"], relation["phrases"]):
+        places, pairs = join_neighbours(places, phrases)
+        at = np.searchsorted(known, pairs)
+        kept = np.append(known, -1)[at] == pairs
+        blocks.append(_relation(block, places[kept], ids[at[kept]]))
+    return pd.concat(blocks) if blocks else _relation("", np.zeros(0), np.zeros(0))
+
+
+def next_relation(relation: DataFrame, pairs: DataFrame, frequent: DataFrame, most_bytes: int) -> DataFrame:
+    """Semi-join of the joined phrases with the frequent ones (pair, id). Up to `most_bytes` these
+    go to all tasks; of more, each block receives its own."""
+    if fits_broadcast(frequent, most_bytes):
+        known = relation.sparkSession.sparkContext.broadcast(frequent.toPandas().sort_values("pair"))
+
+        def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield frequent_pairs(batch, known.value)
+
+        return relation.mapInPandas(join, RELATION)
+    found = pairs.join(frequent, "pair").select("block", "pair", "id")
+    return relation.select(F.col("block").alias("block"), "places", "phrases").groupBy("block").cogroup(found.groupBy("block")).applyInPandas(
+        lambda left, right: frequent_pairs(left, right.sort_values("pair")), RELATION
+    )
 
 
 def _numbered(phrases: DataFrame) -> DataFrame:
@@ -136,7 +153,9 @@ def _numbered(phrases: DataFrame) -> DataFrame:
     return ids.where(F.when(F.col("id") < 1 << 31, True).otherwise(F.raise_error(F.lit("more than 2^31 frequent phrases")).cast("boolean")))
 
 
-def frequent_phrases(documents: DataFrame, lang: str, text: str, least: int, longest: int) -> tuple[list[DataFrame], DataFrame]:
+def frequent_phrases(
+    documents: DataFrame, lang: str, text: str, least: int, longest: int, most_bytes: int
+) -> tuple[list[DataFrame], DataFrame]:
     """(for each length from 1 up: id, lang, phrase, n and the ids `head` and `tail` of the phrase
     without its last and its first word; words of each lang)."""
     spark = documents.sparkSession
@@ -153,7 +172,7 @@ def frequent_phrases(documents: DataFrame, lang: str, text: str, least: int, lon
     relation = tokens.groupBy("block").cogroup(found.select("block", "number", "id").groupBy("block")).applyInPandas(frequent_words, RELATION)
     for length in range(2, longest + 1):
         relation = materialize(relation, spark, "collocations")
-        pairs = materialize(relation.mapInPandas(count_pairs, "block string, pair bigint, n bigint"), spark, "collocations")
+        pairs = relation.mapInPandas(count_pairs, "block string, pair bigint, n bigint")
         level = _numbered(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         head, tail = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
         shorter = levels[-1]
@@ -163,13 +182,14 @@ def frequent_phrases(documents: DataFrame, lang: str, text: str, least: int, lon
             .join(shorter.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last")), "tail")
             .select("id", "lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "n", "head", "tail"), spark, "collocations",
         ))
-        found = pairs.join(bounded_broadcast(level.select("pair", "id")), "pair").select("block", "pair", "id")
-        relation = relation.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(frequent_pairs, RELATION)
+        if length < longest:
+            relation = next_relation(relation, pairs, level.select("pair", "id"), most_bytes)
     return levels, totals
 
 
 def collocations(
-    documents: DataFrame, lang: str = "lang", text: str = "text", least: int = 100, longest: int = 5, most: int = 2000, covered: int = 100
+    documents: DataFrame, lang: str = "lang", text: str = "text", least: int = 100, longest: int = 5, most: int = 2000, covered: int = 100,
+    most_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """The first `most` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
@@ -180,8 +200,9 @@ def collocations(
     one holds it and occurs in at least `covered` percent of its places.
 
     Null and empty texts have no words. Null languages are `und`. Repeated rows count each time.
-    Other columns are ignored; an empty table gives no rows."""
-    levels, totals = frequent_phrases(documents, lang, text, least, longest)
+    Other columns are ignored; an empty table gives no rows. Tables of frequent phrases of at most
+    `most_bytes` are sent to all tasks whole; it changes no result."""
+    levels, totals = frequent_phrases(documents, lang, text, least, longest, most_bytes)
     phrases, scored = levels[0].select("lang", "phrase", "n"), []
     for level in levels[1:]:
         phrases = phrases.unionByName(level.select("lang", "phrase", "n"))

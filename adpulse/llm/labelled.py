@@ -30,7 +30,7 @@ def labelled_sample(
         .orderBy(F.xxhash64("_key"), "_key", "label").limit(rows)
     )
     # Bounded by `rows`.
-    return documents.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "label")
+    return documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key").select("text", "label")
 
 
 def with_score(documents: DataFrame, model: TextModel, text: str = "text", into: str = "score") -> DataFrame:

@@ -154,14 +154,17 @@ def mix_sources(
     bins = documents.sparkSession.createDataFrame(
         [(p, math.ceil(n / ROWS_PER_BIN)) for p, n in documents.groupBy(pattern).count().collect()], "_pattern string, _bins int"
     )
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 1)
+    # The documents' own columns are numbered on the way, so that no name can clash.
+    carried = {f"_{i}": c for i, c in enumerate(documents.columns) if c not in ("mix_size", "mix_copies")}
     sized = (
-        documents.withColumn("mix_size", word_count(F.col(text)))
-        .withColumn("_pattern", pattern)
+        documents.select(
+            *(F.col(f"`{c}`").alias(n) for n, c in carried.items()), word_count(F.col(text)).alias("mix_size"),
+            pattern.alias("_pattern"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 1).alias("_draw"),
+        )
         .join(F.broadcast(bins), "_pattern")
-        .withColumn("_bin", F.floor(drawn / F.lit(2.0**63) * F.col("_bins")).cast("bigint"))
+        .withColumn("_bin", F.floor(F.col("_draw") / F.lit(2.0**63) * F.col("_bins")).cast("bigint"))
     )
-    draws = materialize(sized.select("_pattern", "_bin", drawn.alias("_draw"), "mix_size"), documents.sparkSession, "mixing")
+    draws = materialize(sized.select("_pattern", "_bin", "_draw", "mix_size"), documents.sparkSession, "mixing")
     patterns = {r[0]: (json.loads(r[0]), r[1]) for r in draws.groupBy("_pattern").agg(F.sum("mix_size")).collect()}
     sizes: dict[str | None, int] = {}
     for members, words in patterns.values():
@@ -182,7 +185,7 @@ def mix_sources(
     clear = planned.where(F.col("_bin") < F.col("_mark")).withColumn(
         "mix_copies", F.col("_whole") + ((F.col("_most") > 0) & (F.col("mix_size") <= F.col("_most"))).cast("int")
     )
-    marked = planned.where(F.col("_bin") == F.col("_mark")).withColumn("_draw", drawn).withColumn("mix_copies", F.col("_whole"))
+    marked = planned.where(F.col("_bin") == F.col("_mark")).withColumn("mix_copies", F.col("_whole"))
     filled = marked.groupBy("_pattern", "_bin").applyInPandas(fill, marked.schema)
-    columns = [*[c for c in documents.columns if c not in ("mix_size", "mix_copies")], "mix_size", "mix_copies"]
+    columns = [*(F.col(n).alias(c) for n, c in carried.items()), F.col("mix_size"), F.col("mix_copies")]
     return clear.select(columns).unionByName(filled.select(columns)), sizes, targets

@@ -15,12 +15,14 @@ offset, length and the tokens before it in its file. It serves reads in any orde
 from __future__ import annotations
 
 import itertools
+import json
 import posixpath
 import struct
 import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ from pyspark.sql import functions as F
 
 HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<I")
 # Encodings of words that a worker remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
+# How tokenizers whose words can be encoded one by one split a text, after lower-casing it.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def masked_crc(data: bytes) -> int:
@@ -64,9 +68,21 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+def encodes_by_word(definition: str) -> bool:
+    """Whether the tokenizer lower-cases, splits at `WORD_SPLIT` and merges bytes."""
+    parts = json.loads(definition)
+    normal, split = parts.get("normalizer") or {}, parts.get("pre_tokenizer") or {}
+    steps = split.get("pretokenizers", [])
+    return (
+        [n["type"] for n in normal.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+        and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": WORD_SPLIT} and not steps[1]["add_prefix_space"]
+    )
+
+
 class WordEncoder:
-    """Encodes texts word by word with a lower-casing, byte-level tokenizer that never joins
-    what white space divides, and remembers the words' ids.
+    """Encodes texts and remembers the ids of words, if the tokenizer is one of those that never
+    join what white space divides; with any other, each text is encoded as a whole.
 
     Words of letters alone go straight to the tokenizer's merges; the longer way through its
     normalisation and splitting is left to all others."""
@@ -79,6 +95,7 @@ class WordEncoder:
         self.letters = byte_letters()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        self.by_word = encodes_by_word(definition)
 
     def _ids(self, word: bytes) -> bytes:
         text = word.decode()
@@ -110,6 +127,8 @@ class WordEncoder:
                 known[w] = self._ids(w)
 
     def encode(self, text: str | None) -> np.ndarray:
+        if not self.by_word:
+            return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, f"<u{self.width}")
         raw = (text or "").encode()
         # The tokenizer lower-cases anyway, but for its special tokens, which hold "<|".
         words = (raw if b"<|" in raw else raw.lower()).split()
@@ -121,6 +140,12 @@ class WordEncoder:
         return np.frombuffer(ids, f"<u{self.width}")
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(definition: str) -> WordEncoder:
+    """A Python worker serves many tasks; the words that it has learned stay."""
+    return WordEncoder(definition)
+
+
 INDEX = "key bigint, file_no int, file string, offset bigint, length bigint, n_tokens bigint, before bigint"
 
 
@@ -136,7 +161,7 @@ def write_token_records(
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out = WordEncoder(shared.value), None
+        encoder, out = kept_encoder(shared.value), None
         number = TaskContext.get().partitionId()
         name = f"part-{number:05d}-{uuid.uuid4().hex}.records"
         offset = before = 0

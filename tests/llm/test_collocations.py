@@ -44,7 +44,7 @@ def test_equals_brute_force(spark, monkeypatch):
     rows = [(r.lang, r.text) for r in docs.select("lang", "text").collect()]
     got = sorted(map(tuple, c.collocations(docs, least=8).collect()))
     assert got == expected(rows, 8) and len(got) > 100
-    few = sorted(map(tuple, c.collocations(docs, least=8, longest=3, most=7).collect()))
+    few = sorted(map(tuple, c.collocations(docs, least=8, longest=3, most=7, most_bytes=0).collect()))
     assert few == expected(rows, 8, 3, 7)
 
 

@@ -30,6 +30,13 @@ def test_round_trip_matches_the_tokenizer(spark, out_dir, monkeypatch):
     assert order == sorted(order)
 
 
+def test_other_tokenizers_encode_whole_texts():
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    encoder, tokenizer = token_records.WordEncoder(definition), Tokenizer.from_str(definition)
+    for text in odd_texts():
+        assert encoder.encode(text).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_damage_is_found():
     record = bytearray(token_records.pack_record(np.arange(9), 2))
     assert token_records.unpack_record(bytes(record)).tolist() == list(range(9))

@@ -23,10 +23,18 @@ from adpulse.workspace import materialize, scratch_path
 TOXIC_FROM = 0.5
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents that the toxicity grammar scores below one half."""
     model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
-    return with_score(docs, model, into="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return with_score(docs, model, into=score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,14 +47,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents without a passage of a benchmark item."""
-    found = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"), into="_found")
-    return found.where(F.size("_found.spans") == 0).drop("_found")
+    found = unused_name(docs, "found")
+    checked = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"), into=found)
+    return checked.where(F.size(f"{found}.spans") == 0).drop(found)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources meet their target weights."""
     mixed, _, _ = mix_sources(docs, F.array("source"))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))
+    return mixed.select(F.struct(*docs.columns).alias("document"), copies.alias("copy")).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -82,6 +82,23 @@ def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
     return F.when(in_range, F.concat(*chars))
 
 
+def geohash_centre(cell: Column, precision: int = 8) -> tuple[Column, Column]:
+    """(latitude, longitude) of the middle of a geohash cell of that many characters."""
+    n_bits = 5 * precision
+    lon_bits, lat_bits = (n_bits + 1) // 2, n_bits // 2
+    # The bits of both axes alternate; the first is longitude's.
+    lat = lon = F.lit(0).cast("bigint")
+    for i in range(precision):
+        code = F.instr(F.lit(BASE32), F.substring(cell, i + 1, 1)) - 1
+        for k in range(5):
+            bit = F.shiftright(code, 4 - k).bitwiseAND(F.lit(1))
+            if (5 * i + k) % 2 == 0:
+                lon = lon + bit * F.lit(1 << (lon_bits - 1 - (5 * i + k) // 2))
+            else:
+                lat = lat + bit * F.lit(1 << (lat_bits - 1 - (5 * i + k) // 2))
+    return (lat + 0.5) * F.lit(180 / 2**lat_bits) - 90, (lon + 0.5) * F.lit(360 / 2**lon_bits) - 180
+
+
 def with_geohash(
     df: DataFrame, lat: Column, lon: Column, out: str = "geohash", precision: int = 8
 ) -> DataFrame:

@@ -17,20 +17,49 @@ def _is(kind: tuple[int, int]) -> Column:
     return F.coalesce((F.col("requestmode") == mode) & (F.col("iseffective") == effective), F.lit(False))
 
 
+def ad_events(log: DataFrame) -> DataFrame:
+    """Impressions and clicks (`click`) with their user and the second of their request."""
+    return log.where(_is(IMPRESSION) | _is(CLICK)).select(
+        "sessionid", user_key().alias("user_key"), "advertisersid", _is(CLICK).alias("click"),
+        request_second("requestdate").alias("second"),
+    )
+
+
 def attribute_clicks(log: DataFrame) -> DataFrame:
     """(click_id, user_key, advertisersid, impression_id, delay_seconds), a row per click: the
     latest impression of the same advertiser that the same user saw no later than the click.
 
     Of impressions in the same second the one with the smallest sessionid counts. Clicks
-    without a user key, a valid time or an advertiser have no impression.
+    without a user key, a valid time or an advertiser have no impression."""
+    return _latest_before(ad_events(log)).select(
+        F.col("id").alias("click_id"), "user_key", "advertisersid", F.col("found").alias("impression_id"),
+        F.col("apart").alias("delay_seconds"),
+    )
 
-    The search runs within each hour of a user and advertiser; the last impression of earlier
-    hours comes from a table with a row per hour. So an identifier that very many devices
-    share is dealt out by the hour."""
-    events = log.where(_is(IMPRESSION) | _is(CLICK)).select(
-        "sessionid", user_key().alias("user_key"), "advertisersid", _is(CLICK).alias("click"),
-        request_second("requestdate").alias("second"),
+
+def settle_impressions(events: DataFrame, within: int = 86_400) -> DataFrame:
+    """(impression_id, user_key, advertisersid, second, click_id, delay_seconds), a row per
+    impression of `events` (see `ad_events`): the earliest click of the same user and advertiser
+    from the impression's second until `within` seconds later; of clicks in one second, the one
+    with the smallest sessionid. Impressions without a user key, a valid time or an advertiser
+    have no click."""
+    # Seen backwards in time, the earliest click after an impression is the latest one before it.
+    turned = events.withColumns({"second": -F.col("second"), "click": ~F.col("click")})
+    in_time = F.col("apart") <= within
+    return _latest_before(turned).select(
+        F.col("id").alias("impression_id"), "user_key", "advertisersid", (-F.col("second")).alias("second"),
+        F.when(in_time, F.col("found")).alias("click_id"), F.when(in_time, F.col("apart")).alias("delay_seconds"),
     )
+
+
+def _latest_before(events: DataFrame) -> DataFrame:
+    """(id, user_key, advertisersid, second, found, apart) for each event whose `click` is true:
+    the latest one without `click` of the same user and advertiser that isn't after it, and the
+    seconds between the two.
+
+    The search runs within each hour of a user and advertiser; the last one of earlier hours
+    comes from a table with a row per hour. So an identifier that very many devices share is
+    dealt out by the hour."""
     usable = F.coalesce(
         F.col("user_key").isNotNull() & F.col("second").isNotNull() & (F.col("advertisersid") != 0), F.lit(False)
     )
@@ -60,10 +89,10 @@ def attribute_clicks(log: DataFrame) -> DataFrame:
         .withColumn("seen", F.coalesce("seen", "earlier"))
     )
     attributed = found.select(
-        "click_id", *key, F.col("seen.impression_id").alias("impression_id"),
-        (F.col("second") - F.col("seen.second")).alias("delay_seconds"),
+        F.col("click_id").alias("id"), *key, "second", F.col("seen.impression_id").alias("found"),
+        (F.col("second") - F.col("seen.second")).alias("apart"),
     )
-    rest = clicks.where(~usable).select(F.col("sessionid").alias("click_id"), *key)
+    rest = clicks.where(~usable).select(F.col("sessionid").alias("id"), *key, "second")
     return attributed.unionByName(rest, allowMissingColumns=True)
 
 

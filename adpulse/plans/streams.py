@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.common import Tables
-from adpulse.streaming import run_area_funnel_stream, run_user_profile_stream
+from adpulse.plans.users import AD_EVENTS_SQL
+from adpulse.streaming import run_area_funnel_stream, run_click_attribution_stream, run_user_profile_stream
 from adpulse.workspace import scratch_path
 
 
@@ -37,3 +38,31 @@ def streaming_user_profiles_job(
         checkpoint or f"{run}/checkpoint",
         table or f"{run}/table",
     )
+
+
+def live_click_attribution_job(
+    spark: SparkSession, tables_dir: str, checkpoint: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Every impression with the first click it led to within a day, kept by a stream over the
+    log; returns the result after all input has been processed."""
+    run = scratch_path(spark, "live_click_attribution")
+    settled = run_click_attribution_stream(spark, f"{tables_dir}/{LOG}", checkpoint or f"{run}/checkpoint", table or f"{run}/table")
+    columns = "impression_id string, user_key string, advertisersid int, click_id string, delay_seconds bigint"
+    if settled is None:
+        return spark.createDataFrame([], columns)
+    return settled.select([c.split()[0] for c in columns.split(", ")])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+LIVE_CLICK_ATTRIBUTION_SQL = f"""
+WITH events AS ({AD_EVENTS_SQL}), pairs AS (
+  SELECT i.n, c.sessionid AS click_id, date_diff('second', i.t, c.t) AS delay_seconds,
+    row_number() OVER (PARTITION BY i.n ORDER BY c.t, c.sessionid) AS place
+  FROM events i JOIN events c ON c.user_key = i.user_key AND c.advertisersid = i.advertisersid
+    AND date_diff('second', i.t, c.t) BETWEEN 0 AND 86400
+  WHERE i.requestmode = 2 AND c.requestmode = 3 AND i.advertisersid <> 0
+)
+SELECT i.sessionid AS impression_id, i.user_key, i.advertisersid, p.click_id, p.delay_seconds
+FROM events i LEFT JOIN pairs p ON i.n = p.n AND p.place = 1 WHERE i.requestmode = 2
+"""

@@ -26,13 +26,15 @@ def user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
-CLICK_ATTRIBUTION_SQL = f"""
-WITH events AS (
+AD_EVENTS_SQL = f"""
   SELECT row_number() OVER () AS n, sessionid, advertisersid, requestmode, {USER_KEY_SQL_EXPR} AS user_key,
     CASE WHEN regexp_full_match(trim(requestdate), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
          THEN try_strptime(trim(requestdate), '%Y-%m-%d %H:%M:%S') END AS t
   FROM ad_log WHERE iseffective = 1 AND requestmode IN (2, 3)
-), pairs AS (
+"""
+
+CLICK_ATTRIBUTION_SQL = f"""
+WITH events AS ({AD_EVENTS_SQL}), pairs AS (
   SELECT c.n, i.sessionid AS impression_id, date_diff('second', i.t, c.t) AS delay_seconds,
     row_number() OVER (PARTITION BY c.n ORDER BY i.t DESC, i.sessionid) AS place
   FROM events c JOIN events i ON c.user_key = i.user_key AND c.advertisersid = i.advertisersid AND i.t <= c.t

@@ -72,6 +72,23 @@ def upsert(
     return new_version
 
 
+def write_parts(rows: DataFrame, path: str, by: str, version: int) -> None:
+    """Writes new contents for the parts of a table (values of column `by`) that `rows` holds;
+    other parts stay. Writing a version again replaces it."""
+    rows.write.mode("overwrite").partitionBy(by).parquet(f"{path.rstrip('/')}/version={version}")
+
+
+def read_parts(spark: SparkSession, path: str, by: str) -> DataFrame | None:
+    """A table written by `write_parts`: the latest version of each part, or None if it has none."""
+    context, path = spark.sparkContext, path.rstrip("/")
+    latest = {}
+    for v in _versions(spark, path):
+        parts = context._jvm.org.apache.hadoop.fs.Path(f"{path}/version={v}/{by}=*")
+        for f in parts.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(parts) or []:
+            latest[f.getPath().getName()] = f"{path}/version={v}/{f.getPath().getName()}"
+    return spark.read.parquet(*latest.values()) if latest else None
+
+
 def add_weights(keys: Sequence[str], weight: str = "weight") -> Merge:
     """A merge that adds `weight` over equal keys; keys on one side keep their weight."""
 

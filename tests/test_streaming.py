@@ -8,8 +8,9 @@ from adpulse.operators.funnel import area_funnel
 from adpulse.operators.profiles import user_profiles
 from adpulse.plans.common import Tables
 from adpulse.sinks.tables import latest_version
-from adpulse.streaming import run_area_funnel_stream, run_user_profile_stream
-from conftest import rows_of
+from adpulse.plans import streams
+from adpulse.streaming import run_area_funnel_stream, run_click_attribution_stream, run_user_profile_stream
+from conftest import assert_same, duck, rows_of
 
 
 def _split_log(spark, tables_dir, landing, parts=3):
@@ -77,3 +78,21 @@ def test_streams_read_a_folder_of_part_files(spark, tables_dir, out_dir):
     ):
         expected = batch(spark, tables_dir)
         assert rows_of(stream(spark, out_dir).select(expected.columns).collect()) == rows_of(expected.collect())
+
+
+def test_live_click_attribution_matches_sql_whatever_the_order_of_arrival(spark, odd_dir, out_dir):
+    want = duck(odd_dir).sql(streams.LIVE_CLICK_ATTRIBUTION_SQL).fetchall()
+    assert_same(streams.live_click_attribution_job(spark, odd_dir), want)
+    os.makedirs(f"{out_dir}/in")
+    parts = _split_log(spark, odd_dir, out_dir)
+    run = (spark, f"{out_dir}/in", f"{out_dir}/ckpt", f"{out_dir}/table")
+    _arrive(parts[2], out_dir)
+    before = run_click_attribution_stream(*run).count()
+    _arrive(parts[0], out_dir)
+    _arrive(parts[1], out_dir)
+    got = run_click_attribution_stream(*run, max_files_per_trigger=1)
+    assert 0 < before < len(want)
+    columns = ["impression_id", "user_key", "advertisersid", "click_id", "delay_seconds"]
+    assert_same(got.select(columns), want)
+    # A batch that runs again changes nothing.
+    assert_same(run_click_attribution_stream(*run).select(columns), want)

@@ -37,6 +37,14 @@ def request_second(c: Column | str = "requestdate") -> Column:
     return F.when(valid, day * 86400 + hour * 3600 + minute * 60 + second)
 
 
+def second_text(second: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' of seconds since 1970, in UTC whatever the session's time zone."""
+    day = F.floor(second / 86400)
+    rest = second - day * 86400
+    clock = F.format_string("%02d:%02d:%02d", F.floor(rest / 3600), F.floor(rest / 60) % 60, rest % 60)
+    return F.concat_ws(" ", F.date_from_unix_date(day.cast("int")).cast("string"), clock)
+
+
 def calendar_day(c: Column | str = "requestdate") -> Column:
     """The date in the first ten characters after leading spaces, written yyyy-MM-dd or
     yyyy/MM/dd; null if they are no valid date."""

@@ -1,12 +1,12 @@
-"""What users did over time: attributed clicks, ad frequency and retention."""
+"""What users did over time: attributed clicks, ad frequency, retention, visits and campaign reach."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions import user_key
-from adpulse.functions.time_buckets import calendar_day, request_second
+from adpulse.functions import non_blank, user_key
+from adpulse.functions.time_buckets import calendar_day, request_second, second_text
 
 IMPRESSION = (2, 1)
 CLICK = (3, 1)
@@ -125,3 +125,63 @@ def user_retention(log: DataFrame) -> DataFrame:
     counts = first.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("users"))
     on_first_day = F.when(F.col("day") == F.col("first_day"), F.col("users"))
     return counts.withColumn("new_users", F.max(on_first_day).over(Window.partitionBy("first_day")))
+
+
+def user_visits(log: DataFrame, silence: int = 1800) -> DataFrame:
+    """(user_key, visit_start, visit_end, records, apps, impressions, clicks): each user's records
+    in visits, which end when more than `silence` seconds pass without a record. Records without a
+    user key or a valid time are left out.
+
+    Gaps are looked for within each hour of a user. A table with a row per user and hour tells
+    which visit goes on from the hours before. So a placeholder identifier that very many devices
+    share, and whose visits may last for days, is dealt out by the hour."""
+    key = ["user_key", "hour"]
+    events = (
+        log.select(user_key().alias("user_key"), request_second("requestdate").alias("second"), "appid",
+                   _is(IMPRESSION).alias("seen"), _is(CLICK).alias("click"))
+        .where(F.col("user_key").isNotNull() & F.col("second").isNotNull())
+        .groupBy("user_key", F.floor(F.col("second") / 3600).alias("hour"), "second", "appid")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if("seen").alias("impressions"), F.count_if("click").alias("clicks"))
+    )
+    in_order = Window.partitionBy(*key).orderBy("second")
+    events = events.withColumn(
+        "begins", F.when(F.col("second") - F.lag("second").over(in_order) > silence, F.col("second"))
+    )
+    hours = events.groupBy(*key).agg(F.min("second").alias("first"), F.max("second").alias("last"), F.max("begins").alias("latest"))
+    by_hour = Window.partitionBy("user_key").orderBy("hour")
+    goes_on = F.coalesce(F.col("first") - F.lag("last").over(by_hour) <= silence, F.lit(False))
+    hours = hours.withColumn("opening", F.when(~goes_on, F.col("first")))
+    earlier = F.last(F.coalesce("latest", "opening"), ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(*key, F.coalesce("opening", earlier).alias("carried"))
+    so_far = F.max("begins").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    return (
+        events.withColumn("begun", so_far).join(hours, key)
+        .groupBy("user_key", F.coalesce("begun", "carried").alias("start"))
+        .agg(F.max("second").alias("end"), F.sum("records").alias("records"),
+             F.count_distinct(F.when(non_blank("appid"), F.col("appid"))).alias("apps"),
+             F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+        .select("user_key", second_text(F.col("start")).alias("visit_start"), second_text(F.col("end")).alias("visit_end"),
+                "records", "apps", "impressions", "clicks")
+    )
+
+
+def campaign_report(log: DataFrame) -> DataFrame:
+    """(level, advertisersid, provincename, cityname, users, impressions, clicks, spend) by city,
+    with subtotals by province and advertiser and for all (`level` tells which). `users` counts
+    those who saw an ad, each once per row. Columns that a level doesn't group by are null; a
+    place without a name is a place of its own. Records without an advertiser are left out.
+
+    The log is summed once per user and place; all levels come from that table in one pass."""
+    paid = (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("iswin") == 1)
+    place = ["advertisersid", "provincename", "cityname"]
+    per_user = (
+        log.where(F.col("advertisersid") != 0).groupBy(*place, user_key().alias("user_key"))
+        .agg(F.count_if(_is(IMPRESSION)).alias("impressions"), F.count_if(_is(CLICK)).alias("clicks"),
+             F.sum(F.when(paid, F.col("winprice")).otherwise(0.0)).alias("paid"))
+    )
+    levels = F.element_at(F.create_map(*(F.lit(x) for x in (0, "city", 1, "province", 3, "advertiser", 7, "total"))), F.grouping_id().cast("int"))
+    sets = [[F.col(c) for c in place[:n]] for n in (3, 2, 1, 0)]
+    return per_user.groupingSets(sets, *place).agg(
+        levels.alias("level"), F.count_distinct(F.when(F.col("impressions") > 0, F.col("user_key"))).alias("users"),
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), (F.sum("paid") / 1000).alias("spend"),
+    ).select("level", *place, "users", "impressions", "clicks", "spend")

@@ -1,4 +1,4 @@
-"""User behaviour jobs: click attribution, ad frequency and retention."""
+"""User behaviour jobs: click attribution, ad frequency, retention, visits and campaign reach."""
 
 from __future__ import annotations
 
@@ -24,6 +24,16 @@ def user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_retention(read_log_table(spark, tables_dir))
 
 
+def user_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, separated by half an hour of silence."""
+    return users.user_visits(read_log_table(spark, tables_dir))
+
+
+def campaign_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reach, clicks and spend of each advertiser by city, with subtotals."""
+    return users.campaign_report(read_log_table(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 AD_EVENTS_SQL = f"""
@@ -64,3 +74,30 @@ WITH days AS (
 SELECT first_day, day, count(*) AS users, any_value(new_users) AS new_users
 FROM users JOIN days USING (user_key) JOIN sizes USING (first_day) WHERE day IS NOT NULL GROUP BY first_day, day
 """
+
+USER_VISITS_SQL = f"""
+WITH events AS (
+  SELECT appid, {USER_KEY_SQL_EXPR} AS user_key, requestmode = 2 AND iseffective = 1 AS seen, requestmode = 3 AND iseffective = 1 AS click,
+    CASE WHEN regexp_full_match(trim(requestdate), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(trim(requestdate), '%Y-%m-%d %H:%M:%S') END AS t
+  FROM ad_log
+), steps AS (
+  SELECT *, coalesce(date_diff('second', lag(t) OVER (PARTITION BY user_key ORDER BY t), t) > 1800, true) AS begins
+  FROM events WHERE user_key IS NOT NULL AND t IS NOT NULL
+), visits AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY user_key ORDER BY t, begins DESC ROWS UNBOUNDED PRECEDING) AS visit FROM steps
+)
+SELECT user_key, strftime(min(t), '%Y-%m-%d %H:%M:%S') AS visit_start, strftime(max(t), '%Y-%m-%d %H:%M:%S') AS visit_end,
+  count(*) AS records, count(DISTINCT appid) FILTER (trim(appid) <> '') AS apps, count_if(seen) AS impressions, count_if(click) AS clicks
+FROM visits GROUP BY user_key, visit
+"""
+
+CAMPAIGN_REPORT_SQL = f"""
+SELECT CASE grouping(advertisersid, provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province' WHEN 3 THEN 'advertiser' ELSE 'total' END AS level,
+  advertisersid, provincename, cityname,
+  count(DISTINCT {USER_KEY_SQL_EXPR}) FILTER (requestmode = 2 AND iseffective = 1) AS users,
+  count_if(requestmode = 2 AND iseffective = 1) AS impressions, count_if(requestmode = 3 AND iseffective = 1) AS clicks,
+  coalesce(sum(winprice) FILTER (iseffective = 1 AND isbilling = 1 AND iswin = 1), 0) / 1000 AS spend
+FROM ad_log WHERE advertisersid <> 0
+GROUP BY GROUPING SETS ((advertisersid, provincename, cityname), (advertisersid, provincename), (advertisersid), ())
+"""

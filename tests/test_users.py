@@ -4,7 +4,7 @@ brute-force union-find."""
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.operators.users import attribute_clicks
+from adpulse.operators.users import attribute_clicks, user_visits
 from adpulse.plans import identity, records, reports, tagging, users
 from adpulse.schema import DEVICE_ID_PREFIXES
 from adpulse.sources.text_formats import parse_record_link_lines, record_link_lines
@@ -15,6 +15,8 @@ CASES = [
     (users.click_attribution_job, users.CLICK_ATTRIBUTION_SQL),
     (users.advertiser_frequency_job, users.ADVERTISER_FREQUENCY_SQL),
     (users.user_retention_job, users.USER_RETENTION_SQL),
+    (users.user_visits_job, users.USER_VISITS_SQL),
+    (users.campaign_report_job, users.CAMPAIGN_REPORT_SQL),
 ]
 
 
@@ -45,6 +47,19 @@ def test_click_finds_impressions_of_earlier_hours_and_the_smallest_of_a_tie(spar
     }
 
 
+def test_visits_cross_hours_and_midnight_and_end_after_the_silence(spark):
+    # Made-up records: time, app
+    times = [("2026-03-01 23:20:00", "a"), ("2026-03-01 23:50:00", " "), ("2026-03-02 00:20:00", "b"), ("2026-03-02 00:20:00", "b"),
+             ("2026-03-02 00:50:01", "a"), ("2026-03-02 01:20:01", "a"), ("2026-03-02 05:00:00", "a"), ("2026-03-02", "a")]
+    log = spark.createDataFrame(times, "requestdate string, appid string").selectExpr("*", "'d' imei", "2 requestmode", "1 iseffective")
+    log = log.withColumns({c: F.lit("") for c, _ in DEVICE_ID_PREFIXES if c != "imei"})
+    got = sorted(tuple(r)[1:] for r in user_visits(log).collect())
+    assert got == [
+        ("2026-03-01 23:20:00", "2026-03-02 00:20:00", 4, 2, 4, 0), ("2026-03-02 00:50:01", "2026-03-02 01:20:01", 2, 1, 2, 0),
+        ("2026-03-02 05:00:00", "2026-03-02 05:00:00", 1, 1, 1, 0),
+    ]
+
+
 def _aliases(d):
     return duck(d).sql(records.USER_ALIASES_PER_RECORD_SQL).fetchall()
 

@@ -100,8 +100,16 @@ def in_training(key: str = "user_key") -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(5)) != HOLDOUT_BUCKET
 
 
-def click_propensity(profiles: DataFrame, stats: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
-    """(user_key, impressions, clicks, in_training, propensity).
+def click_propensity(
+    profiles: DataFrame, stats: DataFrame, past: DataFrame | None = None, later: DataFrame | None = None,
+    max_iter: int = 50, reg: float = 0.01,
+) -> DataFrame:
+    """(user_key, impressions, clicks, in_training, propensity) of each user in `profiles`.
+
+    `past` are profiles of an earlier period and `later` the click counts that followed it. The
+    model learns from these, so that no tag comes from the very clicks it is to foretell; without
+    them it learns from `profiles` and `stats` themselves. With nobody to learn from, the
+    propensity is null.
 
     A logistic regression learns P(user clicks at least once) from which tags the user
     carries (hashed into 2^18 binary features, so no vocabulary passes through the
@@ -112,17 +120,20 @@ def click_propensity(profiles: DataFrame, stats: DataFrame, max_iter: int = 50,
     from pyspark.ml.feature import HashingTF
     from pyspark.ml.functions import vector_to_array
 
-    tag_sets = profiles.groupBy("user_key").agg(F.collect_set("tag").alias("tags"))
-    users = tag_sets.join(stats, "user_key").withColumns({
-        "label": (F.col("clicks") > 0).cast("double"),
-        "in_training": in_training(),
-    })
-    features = HashingTF(
-        inputCol="tags", outputCol="features", numFeatures=HASH_FEATURES, binary=True
-    ).transform(users)
-    model = LogisticRegression(
-        maxIter=max_iter, regParam=reg, standardization=False, family="binomial"
-    ).fit(features.where(F.col("in_training")))
+    hashing = HashingTF(inputCol="tags", outputCol="features", numFeatures=HASH_FEATURES, binary=True)
+
+    def users(tags: DataFrame, clicks: DataFrame) -> DataFrame:
+        tag_sets = tags.groupBy("user_key").agg(F.collect_set("tag").alias("tags"))
+        return hashing.transform(tag_sets.join(clicks, "user_key").withColumns({
+            "label": (F.col("clicks") > 0).cast("double"),
+            "in_training": in_training(),
+        }))
+
+    features = users(profiles, stats)
+    learned = (features if past is None else users(past, later)).where(F.col("in_training"))
+    if learned.isEmpty():
+        return features.select("user_key", "impressions", "clicks", "in_training", F.lit(None).cast("double").alias("propensity"))
+    model = LogisticRegression(maxIter=max_iter, regParam=reg, standardization=False, family="binomial").fit(learned)
     scored = model.transform(features)
     return scored.select(
         "user_key", "impressions", "clicks", "in_training",

@@ -9,25 +9,24 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # Column names and kinds in log-field order ("s" string, "i" 32-bit integer, "d" double).
-LOG_FIELDS: tuple[tuple[str, str], ...] = tuple(
-    (name, kind)
-    for name, kind in (
-        item.split(":")
-        for item in """
-        sessionid:s advertisersid:i adorderid:i adcreativeid:i adplatformproviderid:i sdkversion:s
-        adplatformkey:s putinmodeltype:i requestmode:i adprice:d adppprice:d requestdate:s ip:s
-        appid:s appname:s uuid:s device:s client:i osversion:s density:s pw:i ph:i long:s lat:s
-        provincename:s cityname:s ispid:i ispname:s networkmannerid:i networkmannername:s
-        iseffective:i isbilling:i adspacetype:i adspacetypename:s devicetype:i processnode:i
-        apptype:i district:s paymode:i isbid:i bidprice:d winprice:d iswin:i cur:s rate:d
-        cnywinprice:d imei:s mac:s idfa:s openudid:s androidid:s rtbprovince:s rtbcity:s
-        rtbdistrict:s rtbstreet:s storeurl:s realip:s isqualityapp:i bidfloor:d aw:i ah:i
-        imeimd5:s macmd5:s idfamd5:s openudidmd5:s androididmd5:s imeisha1:s macsha1:s
-        idfasha1:s openudidsha1:s androididsha1:s uuidunknow:s userid:s iptype:i initbidprice:d
-        adpayment:d agentrate:d lomarkrate:d adxrate:d title:s keywords:s tagid:s
-        callbackdate:s channelid:s mediatype:i
-        """.split()
-    )
+LOG_FIELDS: tuple[tuple[str, str], ...] = (
+    ("sessionid", "s"), ("advertisersid", "i"), ("adorderid", "i"), ("adcreativeid", "i"), ("adplatformproviderid", "i"),
+    ("sdkversion", "s"), ("adplatformkey", "s"), ("putinmodeltype", "i"), ("requestmode", "i"), ("adprice", "d"),
+    ("adppprice", "d"), ("requestdate", "s"), ("ip", "s"), ("appid", "s"), ("appname", "s"),
+    ("uuid", "s"), ("device", "s"), ("client", "i"), ("osversion", "s"), ("density", "s"),
+    ("pw", "i"), ("ph", "i"), ("long", "s"), ("lat", "s"), ("provincename", "s"),
+    ("cityname", "s"), ("ispid", "i"), ("ispname", "s"), ("networkmannerid", "i"), ("networkmannername", "s"),
+    ("iseffective", "i"), ("isbilling", "i"), ("adspacetype", "i"), ("adspacetypename", "s"), ("devicetype", "i"),
+    ("processnode", "i"), ("apptype", "i"), ("district", "s"), ("paymode", "i"), ("isbid", "i"),
+    ("bidprice", "d"), ("winprice", "d"), ("iswin", "i"), ("cur", "s"), ("rate", "d"),
+    ("cnywinprice", "d"), ("imei", "s"), ("mac", "s"), ("idfa", "s"), ("openudid", "s"),
+    ("androidid", "s"), ("rtbprovince", "s"), ("rtbcity", "s"), ("rtbdistrict", "s"), ("rtbstreet", "s"),
+    ("storeurl", "s"), ("realip", "s"), ("isqualityapp", "i"), ("bidfloor", "d"), ("aw", "i"),
+    ("ah", "i"), ("imeimd5", "s"), ("macmd5", "s"), ("idfamd5", "s"), ("openudidmd5", "s"),
+    ("androididmd5", "s"), ("imeisha1", "s"), ("macsha1", "s"), ("idfasha1", "s"), ("openudidsha1", "s"),
+    ("androididsha1", "s"), ("uuidunknow", "s"), ("userid", "s"), ("iptype", "i"), ("initbidprice", "d"),
+    ("adpayment", "d"), ("agentrate", "d"), ("lomarkrate", "d"), ("adxrate", "d"), ("title", "s"),
+    ("keywords", "s"), ("tagid", "s"), ("callbackdate", "s"), ("channelid", "s"), ("mediatype", "i"),
 )
 
 N_LOG_FIELDS = len(LOG_FIELDS)

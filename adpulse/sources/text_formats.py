@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INT64_PATTERN = r"^[+-]?[0-9]+$"
+INT64_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _items(line: str = "line"):

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators.audience import click_propensity, lookalike_scores
+from adpulse.operators.profiles import user_profiles
+from adpulse.plans import audience
+from adpulse.plans.common import Tables
 
 
 def _brute_lookalike(rows, seed, exclude):
@@ -72,3 +75,36 @@ def test_click_propensity_ranks_held_out_users(spark):
     neg = [r.propensity for r in held if not r.y]
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.75
+
+
+def auc(rows):
+    pos, neg = ([r.propensity for r in rows if (r.clicks > 0) == y] for y in (True, False))
+    return sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+
+
+def test_click_propensity_learns_from_what_came_before_the_clicks(spark):
+    # Made-up users: K_before foretells clicks; K_click comes only with the clicks themselves.
+    rnd = random.Random(9)
+    past, now, later = [], [], []
+    for i in range(2000):
+        u, likely = f"IM#{i:06d}", rnd.random() < 0.4
+        clicked = rnd.random() < (0.8 if likely else 0.1)
+        tags = [f"K_noise{rnd.randrange(20)}"] + ["K_before"] * likely
+        past += [(u, t, 1) for t in tags]
+        now += [(u, t, 1) for t in tags + ["K_click"] * clicked]
+        later.append((u, 5, int(clicked)))
+    make = lambda rows: spark.createDataFrame(rows, "user_key string, tag string, weight bigint")
+    stats = spark.createDataFrame(later, "user_key string, impressions bigint, clicks bigint")
+    rows = click_propensity(make(now), stats, make(past), stats, max_iter=30).collect()
+    held = [r for r in rows if not r.in_training]
+    # The tag of the clicks themselves adds nothing: both kinds of user differ by K_before alone.
+    assert len(rows) == 2000 and 0.75 < auc(held) < 0.95
+    none = click_propensity(make(now), stats, make(past).limit(0), stats).collect()
+    assert len(none) == 2000 and all(r.propensity is None for r in none)
+
+
+def test_click_propensity_job_scores_every_user(spark, tables_dir):
+    rows = audience.click_propensity_job(spark, tables_dir).collect()
+    users = {r.user_key for r in user_profiles(Tables(spark, tables_dir).ad_log, Tables(spark, tables_dir).taggers()).collect()}
+    assert {r.user_key for r in rows} == users and len(rows) == len(users)
+    assert all(0 <= r.propensity <= 1 for r in rows)

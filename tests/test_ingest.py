@@ -38,11 +38,13 @@ def test_bad_numbers_become_zero_and_extra_fields_are_ignored(spark):
         line(sessionid="a", requestmode=" 1 ", processnode="+2", winprice="1.5e3", adpayment="NaN"),
         line(sessionid="b", requestmode="2147483648", processnode="0x10", winprice=" 7d ", adpayment="abc"),
         line(sessionid="c", requestmode="1e3", processnode="３", winprice="Infinity", adpayment="") + ",extra",
+        line(sessionid="e", requestmode="12\n", processnode="12\r", winprice="1x\n"),
         "d,1,2",
     ]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.sessionid: r for r in parse_raw_log(df).collect()}
-    assert set(got) == {"a", "b", "c"}
+    assert set(got) == {"a", "b", "c", "e"}
+    assert (got["e"].requestmode, got["e"].processnode, got["e"].winprice) == (0, 0, 0.0)
     assert (got["a"].requestmode, got["a"].processnode, got["a"].winprice, got["a"].adpayment) == (0, 2, 1500.0, 0.0)
     assert (got["b"].requestmode, got["b"].processnode, got["b"].winprice, got["b"].adpayment) == (0, 0, 7.0, 0.0)
     assert (got["c"].requestmode, got["c"].processnode, got["c"].winprice, got["c"].adpayment) == (0, 0, 0.0, 0.0)

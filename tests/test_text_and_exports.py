@@ -98,3 +98,8 @@ def test_business_area_dictionary_equals_a_direct_join(spark, tables_dir):
         want[r.geohash] = max(want.get(r.geohash, ""), r.business, key=lambda s: s.encode())
     got = geo.business_area_dictionary_job(spark, tables_dir).collect()
     assert {r.geohash: r.business for r in got} == want and len(got) == len(want)
+
+
+def test_counts_with_line_breaks_are_no_numbers(spark):
+    lines = spark.createDataFrame([("IM#1\ta:3\tb:3\n\tc:3\r",)], "line string")
+    assert [tuple(r) for r in parse_profile_lines(lines).collect()] == [("IM#1", "a", 3)]

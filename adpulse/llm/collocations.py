@@ -14,7 +14,7 @@ counts are Spark aggregations of one row per block and distinct phrase.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.arrays import pack, pack_sorted, unpack, unpack_sorted
 from adpulse.llm.numbering import numbered
-from adpulse.operators.lookup import BROADCAST_MAX_BYTES, bounded_broadcast, fits_broadcast
+from adpulse.operators.lookup import BROADCAST_MAX_BYTES, fits_broadcast
 from adpulse.workspace import materialize
 
 # Text that one block holds, but for a longer single text.
@@ -44,44 +44,52 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").translate(_BYTES).replace(END, b" . ").split(), END]
 
 
+class Words(dict):
+    """Numbers of words; -1 for others."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
+
+
+def number_blocks(batches: Iterator[pa.RecordBatch], start: Callable[[], dict[str, dict[bytes, int]]]) -> Iterator[tuple]:
+    """(name, numbers, tokens) of each block of (lang, text) rows. `start` gives a block its
+    numbers of words by language, which also number the tokens."""
+    part, serial, size, parts, numbers = TaskContext.get().partitionId(), 0, 0, [], start()
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            text = text.as_py()
+            tokens = tokens_of(text)
+            parts.append(np.fromiter(map(numbers[lang].__getitem__, tokens), np.int32, len(tokens)))
+            size += len(text or b"")
+            if size >= BLOCK_BYTES:
+                yield f"{part}-{serial}", numbers, np.concatenate(parts)
+                serial, size, parts, numbers = serial + 1, 0, [], start()
+    if parts:
+        yield f"{part}-{serial}", numbers, np.concatenate(parts)
+
+
 def _cut_blocks(documents: DataFrame) -> DataFrame:
     """A row per block (its tokens as numbers, 0 for `END`) and a row per block and distinct word."""
     schema = pa.schema([("block", pa.string()), ("tokens", pa.binary()), ("lang", pa.string()),
                         ("number", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
 
-    def close(block: str, numbers: dict[str, dict[bytes, int]], parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate(parts)
-        counts = np.bincount(tokens)
-        yield pa.record_batch([pa.array([x], f.type) for x, f in zip((block, pack(tokens), None, None, None, None), schema)], schema=schema)
-        for lang, known in numbers.items():
-            known.pop(END)
-            of = np.fromiter(known.values(), np.int32, len(known))
-            words = pa.array(known.keys(), pa.binary()).cast(pa.string())
-            rows = len(known)
-            yield pa.record_batch([
-                pa.array([block] * rows, pa.string()), pa.nulls(rows, pa.binary()), pa.array([lang] * rows, pa.string()),
-                pa.array(of), words, pa.array(counts[of], pa.int64()),
-            ], schema=schema)
+    def new_numbers() -> dict[str, dict[bytes, int]]:
+        fresh = count(1)
+        return defaultdict(lambda: defaultdict(fresh.__next__, {END: 0}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, serial, size, parts = TaskContext.get().partitionId(), 0, 0, []
-
-        def new_numbers() -> dict[str, dict[bytes, int]]:
-            fresh = count(1)
-            return defaultdict(lambda: defaultdict(fresh.__next__, {END: 0}))
-
-        numbers = new_numbers()
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                text = text.as_py()
-                tokens = tokens_of(text)
-                parts.append(np.fromiter(map(numbers[lang].__getitem__, tokens), np.int32, len(tokens)))
-                size += len(text or b"")
-                if size >= BLOCK_BYTES:
-                    yield from close(f"{part}-{serial}", numbers, parts)
-                    serial, size, parts, numbers = serial + 1, 0, [], new_numbers()
-        if parts:
-            yield from close(f"{part}-{serial}", numbers, parts)
+        for block, numbers, tokens in number_blocks(batches, new_numbers):
+            counts = np.bincount(tokens)
+            yield pa.record_batch([pa.array([x], f.type) for x, f in zip((block, pack(tokens), None, None, None, None), schema)], schema=schema)
+            for lang, known in numbers.items():
+                known.pop(END)
+                of = np.fromiter(known.values(), np.int32, len(known))
+                words = pa.array(known.keys(), pa.binary()).cast(pa.string())
+                rows = len(known)
+                yield pa.record_batch([
+                    pa.array([block] * rows, pa.string()), pa.nulls(rows, pa.binary()), pa.array([lang] * rows, pa.string()),
+                    pa.array(of), words, pa.array(counts[of], pa.int64()),
+                ], schema=schema)
 
     return documents.mapInArrow(cut, BLOCKS)
 
@@ -94,14 +102,35 @@ def _relation(block: str, places: np.ndarray, phrases: np.ndarray) -> pd.DataFra
     return pd.DataFrame(rows, columns=["block", "places", "phrases"])
 
 
-def frequent_words(tokens: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-    """The relation of length 1 of a block."""
-    numbers = unpack(tokens["tokens"].iloc[0])
-    phrase = np.full(numbers.max() + 1, -1)
-    phrase[frequent["number"]] = frequent["id"]
-    there = phrase[numbers]
-    places = np.flatnonzero(there >= 0)
-    return _relation(tokens["block"].iloc[0], places, there[places])
+def first_relation(documents: DataFrame, frequent: DataFrame, most_bytes: int) -> DataFrame:
+    """The relation of length 1, of the `frequent` words (lang, word, id). Up to `most_bytes` these
+    go to all tasks; of more, each block receives its own."""
+    if fits_broadcast(frequent, most_bytes):
+        known: dict[str, dict[bytes, int]] = defaultdict(Words)
+        for lang, word, number in frequent.toPandas().itertuples(index=False):
+            known[lang][word.encode()] = number
+        shared = documents.sparkSession.sparkContext.broadcast(known)
+        schema = pa.schema([("block", pa.string()), ("places", pa.binary()), ("phrases", pa.binary())])
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, _, phrases in number_blocks(batches, lambda: shared.value):
+                places = np.flatnonzero(phrases >= 0)
+                yield pa.RecordBatch.from_pandas(_relation(block, places, phrases[places]), schema, preserve_index=False)
+
+        return documents.mapInArrow(find, RELATION)
+
+    def choose(tokens: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        numbers = unpack(tokens["tokens"].iloc[0])
+        phrase = np.full(numbers.max() + 1, -1)
+        phrase[own["number"]] = own["id"]
+        places = np.flatnonzero(phrase[numbers] >= 0)
+        return _relation(tokens["block"].iloc[0], places, phrase[numbers[places]])
+
+    blocks = materialize(_cut_blocks(documents), documents.sparkSession, "collocations")
+    found = blocks.where(F.col("word").isNotNull()).join(frequent, ["lang", "word"]).select("block", "number", "id")
+    # Named anew, since both sides of the cogroup come from the same table.
+    tokens = blocks.where(F.col("tokens").isNotNull()).select(F.col("block").alias("block"), "tokens")
+    return tokens.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(choose, RELATION)
 
 
 def join_neighbours(places: bytes, phrases: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -159,17 +188,15 @@ def frequent_phrases(
     """(for each length from 1 up: id, lang, phrase, n and the ids `head` and `tail` of the phrase
     without its last and its first word; words of each lang)."""
     spark = documents.sparkSession
-    blocks = materialize(_cut_blocks(documents.select(F.coalesce(lang, F.lit("und")), F.col(text))), spark, "collocations")
-    words = blocks.where(F.col("word").isNotNull())
+    texts = documents.select(F.coalesce(lang, F.lit("und")), F.col(text))
+    words = materialize(
+        _cut_blocks(texts).where(F.col("word").isNotNull()).groupBy("lang", "word").agg(F.sum("n").alias("n")), spark, "collocations"
+    )
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    level = _numbered(words.groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    level = _numbered(words.where(F.col("n") >= least).withColumnRenamed("word", "phrase"))
     none = F.lit(None).cast("bigint")
     levels = [level.select("id", "lang", "phrase", "n", none.alias("head"), none.alias("tail"))]
-
-    found = words.join(bounded_broadcast(level.select("lang", F.col("phrase").alias("word"), "id")), ["lang", "word"])
-    # Named anew, since both sides of the cogroup come from the same table.
-    tokens = blocks.where(F.col("tokens").isNotNull()).select(F.col("block").alias("block"), "tokens")
-    relation = tokens.groupBy("block").cogroup(found.select("block", "number", "id").groupBy("block")).applyInPandas(frequent_words, RELATION)
+    relation = first_relation(texts, level.select("lang", F.col("phrase").alias("word"), "id"), most_bytes)
     for length in range(2, longest + 1):
         relation = materialize(relation, spark, "collocations")
         pairs = relation.mapInPandas(count_pairs, "block string, pair bigint, n bigint")

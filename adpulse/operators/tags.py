@@ -22,6 +22,8 @@ from adpulse.operators import apps, devices, geo
 Tagger = Callable[[DataFrame, str], DataFrame]
 
 KEYWORD_MIN_CHARS, KEYWORD_MAX_CHARS = 3, 8
+# Stop words up to this number become part of the tagging expression.
+LISTED_STOP_WORDS = 5000
 
 
 def _one(cond: Column, tag: Column) -> Column:
@@ -95,8 +97,8 @@ def keyword_tagger(stop_words: DataFrame | None = None) -> Tagger:
     """'K' + each keyword of 3 to 8 characters (code points, counted on the raw item)
     that is not a stop word, with every ':' removed. Keywords are '|'-separated.
 
-    Stop words are taken out of the distinct keyword texts with a join, whatever their
-    number, and the texts' tags are joined back to the records."""
+    Few stop words are looked up record by record. More than `LISTED_STOP_WORDS` are taken out
+    of the distinct keyword texts with a join, and the texts' tags are joined back."""
 
     def fits(item: Column) -> Column:
         return F.char_length(item).between(KEYWORD_MIN_CHARS, KEYWORD_MAX_CHARS)
@@ -108,6 +110,10 @@ def keyword_tagger(stop_words: DataFrame | None = None) -> Tagger:
         items = F.filter(F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1), fits)
         if stop_words is None:
             return log.withColumn(out, as_tags(items))
+        distinct = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+        listed = [r.word for r in distinct.limit(LISTED_STOP_WORDS + 1).collect()]
+        if len(listed) <= LISTED_STOP_WORDS:
+            return log.withColumn(out, as_tags(F.filter(items, lambda x: ~x.isin(listed))))
         texts = log.where(F.size(items) > 0).select(F.col("keywords").alias("_keywords"), items.alias("_items")).distinct()
         words = texts.select("_keywords", F.posexplode("_items").alias("_at", "word"))
         kept = (

@@ -82,7 +82,10 @@ def test_any_number_of_stop_words(spark):
     # Made-up keywords and stop words.
     log = spark.createDataFrame([("w00005|good|w99999|a:bc",), ("",), (None,), ("w00005",), ("good|x",)], "keywords string")
     stop = spark.range(100_001).selectExpr("format_string('w%05d', id) word")
-    got = T.keyword_tagger(stop)(log, "tags").collect()
-    assert sorted((r.keywords or "", r.tags) for r in got) == [
-        ("", []), ("", []), ("good|x", ["Kgood"]), ("w00005", []), ("w00005|good|w99999|a:bc", ["Kgood", "Kabc"]),
-    ]
+    for words in (stop, stop.where("word in ('w00005', 'w99999')")):
+        got = T.keyword_tagger(words)(log, "tags").collect()
+        assert sorted((r.keywords or "", r.tags) for r in got) == [
+            ("", []), ("", []), ("good|x", ["Kgood"]), ("w00005", []), ("w00005|good|w99999|a:bc", ["Kgood", "Kabc"]),
+        ]
+    tagged = T.keyword_tagger(stop.limit(0))(log, "tags").where("keywords = 'w00005'")
+    assert tagged.head().tags == ["Kw00005"]

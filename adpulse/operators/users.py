@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import non_blank, user_key
 from adpulse.functions.time_buckets import calendar_day, request_second, second_text
+from adpulse.workspace import materialize
 
 IMPRESSION = (2, 1)
 CLICK = (3, 1)
+# Keys that very many devices report in place of their own.
+SHARED_KEYS = ("IM#000000000000000", "MC#02:00:00:00:00:00")
 
 
 def _is(kind: tuple[int, int]) -> Column:
@@ -17,6 +20,11 @@ def _is(kind: tuple[int, int]) -> Column:
     return F.coalesce((F.col("requestmode") == mode) & (F.col("iseffective") == effective), F.lit(False))
 
 
+def is_click() -> Column:
+    """Whether a record is an effective click."""
+    return _is(CLICK)
+
+
 def ad_events(log: DataFrame) -> DataFrame:
     """Impressions and clicks (`click`) with their user and the second of their request."""
     return log.where(_is(IMPRESSION) | _is(CLICK)).select(
@@ -185,3 +193,42 @@ def campaign_report(log: DataFrame) -> DataFrame:
         levels.alias("level"), F.count_distinct(F.when(F.col("impressions") > 0, F.col("user_key"))).alias("users"),
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), (F.sum("paid") / 1000).alias("spend"),
     ).select("level", *place, "users", "impressions", "clicks", "spend")
+
+
+def app_click_quality(log: DataFrame, within: int = 600, burst: int = 3) -> DataFrame:
+    """(appid, clicks, judged, unseen, burst): per app, its clicks, how many can be judged, and how
+    many of these came without an earlier impression of the same user and advertiser (`unseen`) or
+    as one of at least `burst` clicks of a user, in any apps, within `within` seconds.
+
+    Clicks without a time, an advertiser or a user key of their own can't be judged. Repeated rows
+    count once. Bursts are looked for hour by hour, with copies of the clicks near an hour's ends,
+    so a very busy user is dealt out by the hour."""
+    usable = F.coalesce(
+        F.col("second").isNotNull() & (F.col("advertisersid") != 0) & ~F.col("user_key").isin(*SHARED_KEYS), F.lit(False)
+    )
+    event = ["advertisersid", user_key().alias("user_key"), request_second("requestdate").alias("second")]
+    clicks = (
+        log.where(_is(CLICK)).distinct().select("appid", *event).withColumn("judged", usable)
+        .groupBy("appid", "advertisersid", "user_key", "second", "judged").agg(F.count(F.lit(1)).alias("n"))
+    )
+    clicks = materialize(clicks, log.sparkSession, "click_quality")
+    # Stored, so that the join can split a user and advertiser with very many clicks.
+    first = materialize(
+        log.where(_is(IMPRESSION)).select(*event).where(usable).groupBy("user_key", "advertisersid").agg(F.min("second").alias("first")),
+        log.sparkSession, "click_quality",
+    )
+    hour = F.floor(F.col("second") / 3600)
+    near = F.array_distinct(F.array(*(F.floor((F.col("second") + d) / 3600) for d in (-within, 0, within))))
+    in_order = Window.partitionBy("user_key", "hour").orderBy("second")
+    judged = (
+        clicks.where("judged").withColumn("hour", F.explode(near))
+        .withColumn("ahead", F.sum("n").over(in_order.rangeBetween(0, within)))
+        .withColumn("most", F.max("ahead").over(in_order.rangeBetween(-within, 0)))
+        .where(F.col("hour") == hour)
+        .join(first, ["user_key", "advertisersid"], "left")
+        .select("appid", "n", "judged", F.coalesce(F.col("first") > F.col("second"), F.lit(True)).alias("unseen"), (F.col("most") >= burst).alias("burst"))
+    )
+    rest = clicks.where("not judged").select("appid", "n", "judged", F.lit(False).alias("unseen"), F.lit(False).alias("burst"))
+    return judged.unionByName(rest).groupBy("appid").agg(
+        F.sum("n").alias("clicks"), *(F.sum(F.when(F.col(c), F.col("n")).otherwise(0)).alias(c) for c in ("judged", "unseen", "burst"))
+    )

@@ -50,6 +50,12 @@ def identity_map_update_job(spark: SparkSession, tables_dir: str, target: str |
     return updated
 
 
+def person_map_delta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the log changes in the stored person map, as pairs to add and to remove."""
+    t = Tables(spark, tables_dir)
+    return identity.identity_map_changes(parse_identity_lines(t.identity_lines), t.ad_log)
+
+
 def record_groups_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Every log record with the smallest record of its person. The links between records are
     written as text, and the groups are built from what the files hold."""

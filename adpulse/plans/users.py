@@ -34,6 +34,11 @@ def campaign_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.campaign_report(read_log_table(spark, tables_dir))
 
 
+def app_click_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app, the clicks that look faked: without an impression before them, or in bursts."""
+    return users.app_click_quality(read_log_table(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 AD_EVENTS_SQL = f"""
@@ -101,3 +106,23 @@ SELECT CASE grouping(advertisersid, provincename, cityname) WHEN 0 THEN 'city' W
 FROM ad_log WHERE advertisersid <> 0
 GROUP BY GROUPING SETS ((advertisersid, provincename, cityname), (advertisersid, provincename), (advertisersid), ())
 """
+
+APP_CLICK_QUALITY_SQL = f"""
+WITH events AS (
+  SELECT row_number() OVER () AS n, appid, advertisersid, requestmode, {USER_KEY_SQL_EXPR} AS user_key,
+    CASE WHEN regexp_full_match(trim(requestdate), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN epoch(try_strptime(trim(requestdate), '%Y-%m-%d %H:%M:%S')) END AS t
+  FROM (SELECT DISTINCT * FROM ad_log) WHERE iseffective = 1 AND requestmode IN (2, 3)
+), judged AS (
+  SELECT * FROM events WHERE requestmode = 3 AND t IS NOT NULL AND advertisersid <> 0
+    AND user_key NOT IN ('IM#000000000000000', 'MC#02:00:00:00:00:00')
+), bursts AS (
+  SELECT a.user_key, a.t FROM judged a JOIN judged b ON a.user_key = b.user_key AND b.t BETWEEN a.t AND a.t + 600
+  GROUP BY a.n, a.user_key, a.t HAVING count(*) >= 3
+)
+SELECT e.appid, count(*) AS clicks, count(j.n) AS judged,
+  count(j.n) FILTER (NOT EXISTS (SELECT 1 FROM events i WHERE i.requestmode = 2 AND i.user_key = j.user_key
+    AND i.advertisersid = j.advertisersid AND i.t <= j.t)) AS unseen,
+  count(j.n) FILTER (EXISTS (SELECT 1 FROM bursts b WHERE b.user_key = j.user_key AND j.t BETWEEN b.t AND b.t + 600)) AS burst
+FROM events e LEFT JOIN judged j USING (n) WHERE e.requestmode = 3 GROUP BY e.appid
+"""

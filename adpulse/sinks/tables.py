@@ -78,12 +78,13 @@ def write_parts(rows: DataFrame, path: str, by: str, version: int) -> None:
     rows.write.mode("overwrite").partitionBy(by).parquet(f"{path.rstrip('/')}/version={version}")
 
 
-def read_parts(spark: SparkSession, path: str, by: str) -> DataFrame | None:
-    """A table written by `write_parts`: the latest version of each part, or None if it has none."""
+def read_parts(spark: SparkSession, path: str, by: str, part: str = "*") -> DataFrame | None:
+    """A table written by `write_parts`: the latest version of each part, or None if it has none.
+    `part` names a single part to read."""
     context, path = spark.sparkContext, path.rstrip("/")
     latest = {}
     for v in _versions(spark, path):
-        parts = context._jvm.org.apache.hadoop.fs.Path(f"{path}/version={v}/{by}=*")
+        parts = context._jvm.org.apache.hadoop.fs.Path(f"{path}/version={v}/{by}={part}")
         for f in parts.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(parts) or []:
             latest[f.getPath().getName()] = f"{path}/version={v}/{f.getPath().getName()}"
     return spark.read.parquet(*latest.values()) if latest else None

@@ -4,7 +4,8 @@ brute-force union-find."""
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.operators.users import attribute_clicks, user_visits
+from adpulse.operators.identity import identity_map_changes
+from adpulse.operators.users import app_click_quality, attribute_clicks, user_visits
 from adpulse.plans import identity, records, reports, tagging, users
 from adpulse.schema import DEVICE_ID_PREFIXES
 from adpulse.sources.text_formats import parse_record_link_lines, record_link_lines
@@ -17,6 +18,7 @@ CASES = [
     (users.user_retention_job, users.USER_RETENTION_SQL),
     (users.user_visits_job, users.USER_VISITS_SQL),
     (users.campaign_report_job, users.CAMPAIGN_REPORT_SQL),
+    (users.app_click_quality_job, users.APP_CLICK_QUALITY_SQL),
 ]
 
 
@@ -83,19 +85,47 @@ def test_record_links_keep_any_id(spark):
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
-def test_identity_map_update(spark, request, which):
+def test_identity_map_update_and_its_changes(spark, request, which):
     d = request.getfixturevalue(which)
-    links = UnionFind()
+    links, stored = UnionFind(), set()
     for (line,) in duck(d).sql("SELECT line FROM identity_lines WHERE line IS NOT NULL").fetchall():
         person, *aliases = line.split("\t")
         for a in filter(None, aliases):
             links.union((0, person), (1, a))
+            stored.add((a, person))
     for _, aliases in _aliases(d):
         for a in aliases:
             links.union((1, aliases[0]), (1, a))
     want = {v[1]: c[1] for v, c in links.labels().items() if v[0] == 1}
     got = identity.identity_map_update_job(spark, d).collect()
     assert dict(got) == want and len(got) == len(want)
+    changes = [(*pair, "add") for pair in want.items() - stored] + [(*pair, "remove") for pair in stored - want.items()]
+    assert sorted(map(tuple, identity.person_map_delta_job(spark, d).collect())) == sorted(changes)
+
+
+def test_changes_of_aliases_stored_under_several_persons(spark):
+    # Made-up map: "s" is shared by Q1 and Q2, which the log doesn't touch; the log links R1 and R2.
+    stored = spark.createDataFrame(
+        [("s", "Q1"), ("s", "Q2"), ("t", "Q2"), ("IM#1", "R2"), ("IM#1", "R2"), ("r", "R2"), ("MC#1", "R1"), ("u", "U")],
+        "user_key string, person_id string",
+    )
+    log = spark.createDataFrame([("1", "1"), ("2", ""), ("", " ")], "imei string, mac string")
+    log = log.withColumns({c: F.lit("") for c, _ in DEVICE_ID_PREFIXES if c not in ("imei", "mac")})
+    assert sorted(map(tuple, identity_map_changes(stored, log).collect())) == [
+        ("IM#1", "R1", "add"), ("IM#1", "R2", "remove"), ("IM#2", "IM#2", "add"), ("r", "R1", "add"), ("r", "R2", "remove"),
+        ("s", "Q2", "remove"), ("t", "Q1", "add"), ("t", "Q2", "remove"),
+    ]
+
+
+def test_bursts_cross_hours_and_shared_keys_are_not_judged(spark):
+    # Made-up clicks: time, app, advertiser, device
+    rows = [("2026-03-01 10:55:00", "a", 1, "d"), ("2026-03-01 11:00:00", "b", 2, "d"), ("2026-03-01 11:05:00", "a", 3, "d"),
+            ("2026-03-01 11:15:01", "b", 1, "d"), ("2026-03-01 11:15:01", "b", 1, "d"), ("2026-03-01 11:15:01", "b", 1, "0" * 15),
+            ("2026-03-01", "c", 1, "d"), ("2026-03-01 12:00:00", "c", 0, "d")]
+    log = spark.createDataFrame(rows, "requestdate string, appid string, advertisersid int, imei string").selectExpr("*", "3 requestmode", "1 iseffective")
+    log = log.withColumns({c: F.lit("") for c, _ in DEVICE_ID_PREFIXES if c != "imei"})
+    got = sorted(map(tuple, app_click_quality(log).collect()))
+    assert got == [("a", 2, 2, 2, 2), ("b", 3, 2, 2, 1), ("c", 2, 0, 0, 0)]
 
 
 def test_person_funnel_adds_up(spark, tables_dir):

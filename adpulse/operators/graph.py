@@ -7,7 +7,8 @@ a vertex's neighbourhood is never gathered in one place: a hub with millions of
 neighbours costs map-side partial minima and a skew-split join, not one huge row.
 The number of rounds grows with the logarithm of the component size, not its diameter,
 so long chains converge quickly. Each step is written to the shared checkpoint
-folder, which cuts lineage and survives the loss of executors.
+folder, which cuts lineage and survives the loss of executors. The written edges say whether
+they moved, and the graph is done when neither step moves any.
 
 Vertex ids may be any orderable type (integers, strings); a component is labelled with
 its smallest member.
@@ -31,47 +32,42 @@ def _orient(edges: DataFrame) -> DataFrame:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """Written to the shared folder and read back. Each step's edges are, which cuts lineage,
-    and so are minima before they are joined: a join with an aggregate on the same key keeps
-    the aggregate's partitions, and Spark can't split a hot vertex there."""
+    """Written to the shared folder and read back, which cuts lineage."""
     return materialize(df, df.sparkSession, "components")
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Every vertex links its larger neighbours to the smallest vertex of its
-    neighbourhood (itself included)."""
-    sym = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-    )
-    mins = _stored(sym.groupBy("u").agg(F.min("v").alias("mn")))
-    larger = sym.where(F.col("v") > F.col("u"))
-    return (
-        larger.join(mins, "u")
-        .select(F.col("v").alias("hi"), F.least(F.col("u"), F.col("mn")).alias("lo"))
-        .distinct()
-    )
+def _smallest(e: DataFrame) -> DataFrame:
+    """(key, m): the smallest smaller neighbour of every vertex that has one.
 
+    The key is wrapped in a struct so that a join on it deals these rows anew. Otherwise it
+    would keep the aggregate's partitions, and Spark can't split a hot vertex there."""
+    return e.groupBy("hi").agg(F.min("lo").alias("m")).select(F.struct(F.col("hi").alias("id")).alias("key"), "m")
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Every vertex links itself and its smaller neighbours to the smallest of them."""
-    mins = _stored(e.groupBy("hi").agg(F.min("lo").alias("m")))
-    moved = (
-        e.join(mins, "hi")
-        .where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+
+def _merged(e: DataFrame) -> DataFrame:
+    """Each edge once, marked as moved if any of its copies is."""
+    return e.groupBy("hi", "lo").agg(F.max("moved").alias("moved"))
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Every vertex links its larger neighbours to the smallest vertex of its neighbourhood
+    (itself included). An edge moves unless its smaller end is that vertex already."""
+    keyed = e.select("hi", "lo", F.struct(F.col("lo").alias("id")).alias("key"))
+    return _merged(
+        keyed.join(_smallest(e), "key", "left")
+        .select("hi", F.coalesce("m", "lo").alias("lo"), F.col("m").isNotNull().alias("moved"))
     )
-    return moved.unionByName(mins.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour and that neighbour has
-    none: each component is then a star around its smallest vertex."""
-    ends = e.select(F.col("hi").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        e.select(F.col("lo").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+def _small_star(e: DataFrame) -> DataFrame:
+    """Every vertex links itself and its smaller neighbours to the smallest of them. All
+    edges but those to the smallest move."""
+    keyed = e.select("hi", "lo", F.struct(F.col("hi").alias("id")).alias("key"))
+    other = F.col("lo") != F.col("m")
+    return _merged(
+        keyed.join(_smallest(e), "key")
+        .select(F.when(other, F.col("lo")).otherwise(F.col("hi")).alias("hi"), F.col("m").alias("lo"), other.alias("moved"))
     )
-    per_vertex = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    bad = per_vertex.where((F.col("up") > 1) | ((F.col("up") >= 1) & (F.col("down") > 0)))
-    return bad.isEmpty()
 
 
 def connected_components(
@@ -90,10 +86,13 @@ def connected_components(
     # oriented table is both the first round's edges and the list of vertices.
     oriented = _orient(edges).checkpoint(eager=True)
     e = oriented.where(F.col("hi") != F.col("lo"))
+    settled = False  # whether every vertex has one smaller neighbour at most
     for _ in range(max_rounds):
-        e = _stored(_small_star(_stored(_large_star(e))))
-        if _is_star_forest(e):
+        e = _stored(_large_star(e))
+        if settled and e.where("moved").isEmpty():
             break
+        e = _stored(_small_star(e))
+        settled = e.where("moved").isEmpty()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))

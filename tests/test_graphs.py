@@ -58,6 +58,7 @@ def test_connected_components_and_circles(spark, request, which):
         assert circles[c][1] == sorted({names[i] for i in ids if names.get(i) is not None})
     sizes = {r.component: (r.size, r.ids) for r in graphs.component_members_job(spark, d).collect()}
     assert sizes == {c: (len(ids), sorted(ids)) for c, ids in members.items()}
+    assert rows_of(graphs.component_names_job(spark, d).collect()) == rows_of((i, labels[i], n) for i, n in names.items())
 
 
 def test_connected_components_example(spark):

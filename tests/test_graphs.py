@@ -156,3 +156,22 @@ def test_business_area_upsert_replays_days(spark, tables_dir):
             want[r.geohash] = (r.business, day)
     got = {r.geohash: (r.business, r.updated_day) for r in geo.business_area_upsert_job(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_growing_tables_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(2, 1), (3, 2), (9, 8)], "hi bigint, lo bigint")
+    people = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    cc = graph.connected_components(edges.selectExpr("hi AS src", "lo AS dst"), people.select("id"))
+    steps = [graph._large_star(edges), graph._small_star(edges), cc, graph.component_names(cc, people), graph.component_circles(cc, people)]
+    for df in steps:
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rounds_handle_numbers_in_place_of_texts(spark, monkeypatch):
+    seen, settle = [], graph._settle
+    monkeypatch.setattr(graph, "_settle", lambda e, n: seen.append(dict(e.dtypes)) or settle(e, n))
+    edges = spark.createDataFrame([("b", "a"), ("b", "\u00e9"), ("z", "Z"), ("q", "q"), (None, "x")], "src string, dst string")
+    alone = spark.createDataFrame([("",), (None,), ("a",)], "id string")
+    got = dict(graph.connected_components(edges, alone).collect())
+    assert got == {"a": "a", "b": "a", "\u00e9": "a", "z": "Z", "Z": "Z", "q": "q", "": ""}
+    assert seen == [{"hi": "bigint", "lo": "bigint"}]

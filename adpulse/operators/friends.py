@@ -73,15 +73,16 @@ def friend_rank(links: DataFrame, people: DataFrame, follow: float = 0.85, error
     People without friends all score the same, which follows from their number alone. It is also
     what everybody has at least; the rest is solved by Chebyshev iteration, which needs about a
     third of the rounds of passing scores on, since friendship has no direction. Each round writes
-    one table. The largest change left, measured by that least score, bounds the relative error
-    of every score, so the loop ends once it is below `error`. RuntimeError after `max_rounds`."""
+    one table, by merge joins: to broadcast scores in every round would pass them through the driver.
+    The largest change left, measured by that least score, bounds the relative error of every
+    score, so the loop ends once it is below `error`. RuntimeError after `max_rounds`."""
     spark = links.sparkSession
     pairs = materialize(friend_pairs(links), spark, "friend-rank")
     friends = materialize(_both_ways(pairs), spark, "friend-rank")
     ids = people.select("id").unionByName(links.select(F.col("src").alias("id"))).unionByName(links.select(F.col("dst").alias("id")))
     degrees = friends.groupBy("id").agg(F.count(F.lit(1)).alias("friends"))
     everyone = materialize(
-        ids.where(F.col("id").isNotNull()).distinct().join(degrees, "id", "left"), spark, "friend-rank"
+        ids.where(F.col("id").isNotNull()).distinct().join(degrees.hint("merge"), "id", "left"), spark, "friend-rank"
     )
     total, alone = everyone.agg(F.count(F.lit(1)), F.count_if(F.col("friends").isNull())).head()
     if not total:
@@ -93,12 +94,12 @@ def friend_rank(links: DataFrame, people: DataFrame, follow: float = 0.85, error
     weight = 1.0
     for step in range(max_rounds):
         received = (
-            friends.join(state.select("id", (F.col("score") / F.col("friends")).alias("part")), "id")
+            friends.join(state.select("id", (F.col("score") / F.col("friends")).alias("part")).hint("merge"), "id")
             .groupBy(F.col("friend").alias("id")).agg(F.sum("part").alias("received"))
         )
         passed = 1 + follow * F.col("received")
         state = materialize(
-            state.join(received, "id").select(
+            state.join(received.hint("merge"), "id").select(
                 "id", "friends", (weight * (passed - F.col("before")) + F.col("before")).alias("score"),
                 F.col("score").alias("before"), F.abs(passed - F.col("score")).alias("left"),
             ), spark, "friend-rank",

@@ -57,7 +57,7 @@ def friend_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     people = t.people
     scores = friends.friend_rank(t.friend_links, people.select("id"))
-    return scores.join(people.select("id", "name"), "id", "left").select("id", "name", "score")
+    return scores.join(people.select("id", "name").hint("merge"), "id", "left").select("id", "name", "score")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -65,3 +65,12 @@ def test_friend_rank_of_few_people(spark):
     none = spark.createDataFrame([], LINKS)
     assert dict(friends.friend_rank(none, people).collect()) == pytest.approx({1: 1 / 3, 2: 1 / 3, 9: 1 / 3})
     assert friends.friend_rank(none, people.limit(0)).count() == 0
+
+
+def test_no_round_broadcasts_the_scores(spark, monkeypatch):
+    plans, store = [], friends.materialize
+    monkeypatch.setattr(friends, "materialize", lambda df, *more: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, *more))
+    links = spark.createDataFrame([(1, 2), (2, 3)], LINKS)
+    scores = friends.friend_rank(links, spark.createDataFrame([(1,), (2,), (3,)], "id bigint"))
+    assert dict(scores.collect()) == pytest.approx({1: 0.256757, 2: 0.486486, 3: 0.256757}, rel=1e-4)
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.lookup import bounded_broadcast
+from adpulse.workspace import materialize
 
 
 def most_common_tag(profiles: DataFrame, prefix: str) -> str | None:
@@ -65,11 +66,14 @@ def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, exclude_tags: l
     n_seed = seed.count()
     if n_seed == 0:
         raise ValueError("the seed audience is empty")
-    seeded = x.join(seed, "user_key", "left")
-    centroid = (
+    # Both are stored, since each is read several times below.
+    spark = profiles.sparkSession
+    seeded = materialize(x.join(seed, "user_key", "left"), spark, "lookalike_scores")
+    centroid = materialize(
         seeded.where(F.col("in_seed"))
         .groupBy("tag")
-        .agg((F.sum("x") / F.lit(n_seed)).alias("c"))
+        .agg((F.sum("x") / F.lit(n_seed)).alias("c")),
+        spark, "lookalike_scores",
     )
     c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") * F.col("c")))).first()[0] or 0.0
     scored = seeded.join(bounded_broadcast(centroid), "tag", "left")

@@ -108,3 +108,11 @@ def test_click_propensity_job_scores_every_user(spark, tables_dir):
     users = {r.user_key for r in user_profiles(Tables(spark, tables_dir).ad_log, Tables(spark, tables_dir).taggers()).collect()}
     assert {r.user_key for r in rows} == users and len(rows) == len(users)
     assert all(0 <= r.propensity <= 1 for r in rows)
+
+
+def test_lookalike_profiles_are_scaled_once(spark):
+    profiles = spark.createDataFrame([("a", "K1", 1), ("b", "K1", 1), ("c", "K2", 1)], "user_key string, tag string, weight bigint")
+    scores = lookalike_scores(profiles, profiles.where("user_key = 'a'").select("user_key"))
+    assert {r.user_key: round(r.score, 6) for r in scores.collect()} == {"a": 1.0, "b": 1.0, "c": 0.0}
+    # The scaled profiles are read back, not derived again.
+    assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()

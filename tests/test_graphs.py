@@ -3,6 +3,7 @@
 import pytest
 
 from adpulse.operators import graph
+from adpulse.operators import identity as identity_operators
 from adpulse.plans import graphs, identity, records
 from conftest import duck, rows_of
 
@@ -175,3 +176,17 @@ def test_rounds_handle_numbers_in_place_of_texts(spark, monkeypatch):
     got = dict(graph.connected_components(edges, alone).collect())
     assert got == {"a": "a", "b": "a", "\u00e9": "a", "z": "Z", "Z": "Z", "q": "q", "": ""}
     assert seen == [{"hi": "bigint", "lo": "bigint"}]
+
+
+def test_record_links_shuffle_no_repeats_first(spark):
+    columns = ["imei", "mac", "idfa", "openudid", "androidid"]
+    columns += [c + kind for kind in ("md5", "sha1") for c in columns]
+    # Device ids made up for the test; the second record comes twice.
+    log = spark.createDataFrame(
+        [(s, i, m, *[""] * 13) for s, i, m in (("r1", "111", "aa"), ("r2", "111", "bb"), ("r2", "111", "bb"), ("r3", "", "bb"))],
+        ", ".join(f"{c} string" for c in ["sessionid", *columns]),
+    )
+    links = identity_operators.link_records(log)
+    assert sorted(map(tuple, links.collect())) == [("r1", "r1"), ("r1", "r2"), ("r2", "r2"), ("r2", "r3")]
+    # Only the links themselves are made distinct.
+    assert identity_operators.link_records(log)._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2

@@ -135,6 +135,8 @@ def click_propensity(
 
     features = users(profiles, stats)
     learned = (features if past is None else users(past, later)).where(F.col("in_training"))
+    # Stored, since training reads them more than once before it keeps them.
+    learned = materialize(learned.select("label", "features"), profiles.sparkSession, "click_propensity")
     if learned.isEmpty():
         return features.select("user_key", "impressions", "clicks", "in_training", F.lit(None).cast("double").alias("propensity"))
     model = LogisticRegression(maxIter=max_iter, regParam=reg, standardization=False, family="binomial").fit(learned)

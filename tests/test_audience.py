@@ -10,6 +10,7 @@ from adpulse.operators.audience import click_propensity, lookalike_scores
 from adpulse.operators.profiles import user_profiles
 from adpulse.plans import audience
 from adpulse.plans.common import Tables
+from conftest import rows_of
 
 
 def _brute_lookalike(rows, seed, exclude):
@@ -116,3 +117,12 @@ def test_lookalike_profiles_are_scaled_once(spark):
     assert {r.user_key: round(r.score, 6) for r in scores.collect()} == {"a": 1.0, "b": 1.0, "c": 0.0}
     # The scaled profiles are read back, not derived again.
     assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_click_propensity_job_tags_the_log_once(spark, tables_dir, monkeypatch):
+    calls = []
+    monkeypatch.setattr(audience, "user_profiles", lambda *a, **k: calls.append(a) or user_profiles(*a, **k))
+    monkeypatch.setattr(audience, "click_propensity", lambda profiles, *rest: profiles)
+    t = Tables(spark, tables_dir)
+    assert rows_of(audience.click_propensity_job(spark, tables_dir).collect()) == rows_of(user_profiles(t.ad_log, t.taggers()).collect())
+    assert len(calls) == 1

@@ -163,7 +163,7 @@ def test_growing_tables_are_not_broadcast(spark):
     edges = spark.createDataFrame([(2, 1), (3, 2), (9, 8)], "hi bigint, lo bigint")
     people = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
     cc = graph.connected_components(edges.selectExpr("hi AS src", "lo AS dst"), people.select("id"))
-    steps = [graph._large_star(edges), graph._small_star(edges), cc, graph.component_names(cc, people), graph.component_circles(cc, people)]
+    steps = [graph._large_star(edges), graph._small_star(edges), cc, graph.component_members(cc), graph.component_names(cc, people), graph.component_circles(cc, people)]
     for df in steps:
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
 

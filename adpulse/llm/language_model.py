@@ -1,18 +1,21 @@
 """Scores texts with a hierarchical Pitman-Yor language model trained on the corpus itself.
 
-Every frequent word has a restaurant that seats the words after it. These restaurants share a
-parent, which seats words whatever comes before them, and its parent spells words letter by
-letter. Spelling has a restaurant for every context of up to three letters, and contexts with
-the same last letters share a parent. Tables of one restaurant are the customers of its
-parent. Seating is sampled by Gibbs sweeps, and a word's probability is the average of the
-predictive probabilities after each sweep. Words that no training text holds get their
-probability from the letters alone, so an odd string is less likely than a plausible word.
+Every word has a restaurant that seats the words after it. These restaurants share a parent,
+which seats words whatever comes before them, and its parent spells words letter by letter.
+Spelling has a restaurant for every context of up to three letters, and contexts with the same
+last letters share a parent. Tables of one restaurant are the customers of its parent. Seating
+is sampled by Gibbs sweeps, level after level, and probabilities are averages over the sweeps.
+While the words after a word sit down, their share of all words stands for the parent's
+probability. Words that no training text holds get their probability from the letters alone, so
+an odd string is less likely than a plausible word.
 
 How the work is dealt out: tasks cut the documents into blocks and number the words of each
-block. The words, not the documents, then meet by hash in buckets, each with its counts after
-frequent words. There, corpus counts and probabilities are worked out once per distinct word,
-and they return to their block, where each document is summed. Only what has a fixed number
-passes the driver: the letters' restaurants and totals per frequent word.
+block. The words, not the documents, then meet by hash in buckets, where they are counted and get
+numbers that hold for the whole corpus. Pairs of words meet in the bucket of the first, so its
+restaurant is seated in one place. Words so frequent that their restaurant could outgrow a bucket
+have it spread over all buckets, by the second word. What pairs and words score returns to their
+block, where each document is summed. Only what has a fixed number passes the driver: the letters'
+restaurants, one total for each frequent word, and how many words of each bucket are how frequent.
 """
 
 from __future__ import annotations
@@ -38,8 +41,10 @@ DOCUMENTS_PER_BUCKET = 5000
 ORDER = 3
 LETTER_BITS = 5
 SWEEPS, BURN_IN = 24, 8
-# Words that make up at least one in so many training tokens have a restaurant for the words after them.
-CONTEXT_SHARE = 4096
+# The restaurants of words that make up at least one in so many training tokens are spread over all buckets.
+SPREAD_SHARE = 4096
+# A word's share of all words is taken as a power of two, at least 0.5 to this power, while pairs are seated.
+HALVINGS = 48
 WORD_SWEEPS, WORD_BURN_IN = 6, 2
 STRENGTH, LETTER_DISCOUNT = 1.0, 0.5
 PSEUDO_COUNT = 0.1
@@ -104,9 +109,27 @@ def seat(rng: np.random.Generator, customers: np.ndarray, parent: np.ndarray, pu
     return tables
 
 
-def discount_of(once: int | None, twice: int | None) -> float:
+def discount_of(customers: np.ndarray) -> float:
     """The discount that fits how many dishes were ordered once and twice."""
-    return min(0.95, max(0.05, once / (once + 2 * (twice or 0)))) if once else 0.5
+    once, twice = (int((customers == k).sum()) for k in (1, 2))
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
+def seat_words(
+    rng: np.random.Generator, customers: np.ndarray, parent: np.ndarray, room: np.ndarray, parts: np.ndarray,
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """(the discount for each table, divided by the number of counted sweeps; the tables of each dish,
+    summed over these sweeps; its tables after the last one)
+
+    `room` is the restaurant of each dish. Of a restaurant in `parts` parts only one is here."""
+    discount = discount_of(customers)
+    tables, total = customers > 0, np.zeros(len(customers), np.int64)
+    for sweep in range(WORD_SWEEPS):
+        pull = STRENGTH + discount * parts * np.bincount(room, tables, len(parts))
+        tables = seat(rng, customers, parent, pull[room], discount)
+        if sweep >= WORD_BURN_IN:
+            total += tables
+    return discount / (WORD_SWEEPS - WORD_BURN_IN), total, tables
 
 
 class Spelling:
@@ -204,117 +227,105 @@ def _learned(held_out: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat([not h for h in held_out], lengths)
 
 
-def _deal(words: list[bytes], buckets: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """Each word's place in its bucket, and the buckets with the numbers of their words."""
-    bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
-    order = np.argsort(bucket, kind="stable")
-    held, begins = np.unique(bucket[order], return_index=True)
-    place = np.empty(len(words), np.int64)
-    place[order] = np.arange(len(words)) - np.repeat(begins, np.diff(np.append(begins, len(words))))
-    return place, list(zip(held.tolist(), np.split(order, begins[1:])))
-
-
 def _deal_words(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
     """The words of each block by bucket, with their counts in training texts."""
     for batch in batches:
-        for held, lengths, tokens, words in zip(batch["held_out"], batch["lengths"], batch["tokens"], batch["words"]):
+        for block, held, lengths, tokens, words in zip(*(batch[c] for c in ("block", "held_out", "lengths", "tokens", "words"))):
             words = _unpack_words(words)
             counts = np.bincount(_unpack(tokens, "i4")[_learned(held, lengths)], minlength=len(words))
+            bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
             yield pd.DataFrame(
-                [(b, _pack_words([words[i] for i in ids]), _pack(counts[ids])) for b, ids in _deal(words, buckets)[1]],
-                columns=["bucket", "words", "counts"],
+                [(block, b, _pack_rising(ids), _pack_words([words[i] for i in ids]), _pack(counts[ids])) for b, ids in _split(bucket)],
+                columns=["block", "bucket", "ids", "words", "counts"],
             )
 
 
-def _count_words(rows: pd.DataFrame) -> pd.DataFrame:
-    """The training words of one bucket with their counts, and sums over them."""
-    totals: dict[bytes, int] = {}
-    for words, counts in zip(rows["words"], rows["counts"]):
-        for w, n in zip(_unpack_words(words), _unpack(counts, "i8").tolist()):
-            if n:
-                totals[w] = totals.get(w, 0) + n
-    words = sorted(totals)
-    counts = np.array([totals[w] for w in words], np.int64)
-    return pd.DataFrame([(
-        rows["bucket"].iloc[0], _pack_words(words) if words else None, _pack(counts), int(counts.sum()), len(words),
-        int((counts == 1).sum()), int((counts == 2).sum()),
-    )], columns=["bucket", "words", "counts", "n", "types", "once", "twice"])
-
-
-class Contexts:
-    """The frequent words, numbered, with how often each occurs in training texts.
+def _split(bucket: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The buckets in ascending order, each with the places that hold it."""
+    order = np.argsort(bucket, kind="stable")
+    held, begins = np.unique(bucket[order], return_index=True)
+    return list(zip(held.tolist(), np.split(order, begins[1:])))
 
-    A pair of a word and the frequent word before it has the key `word * size + before`."""
 
-    def __init__(self, counts: dict[bytes, int]):
-        self.number = {w: i for i, w in enumerate(sorted(counts))}
-        self.counts = np.array([counts[w] for w in self.number], np.int64)
-        self.size = max(1, len(counts))
+def _pack_rising(numbers: np.ndarray) -> bytes:
+    return _pack(np.diff(numbers, prepend=0).astype(np.int64))
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """Each word's number as a context, -1 for words that are none."""
-        return np.fromiter((self.number.get(w, -1) for w in words), np.int16, len(words))
 
-    def keys(self, tokens: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(which tokens of a block follow a frequent word, their keys). Before a text's first token
-        comes the end of another; the last one's end comes before the first text."""
-        before = number[np.roll(tokens, 1)]
-        after = np.flatnonzero(before >= 0)
-        return after, tokens[after].astype(np.int64) * self.size + before[after]
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "i8"))
 
 
-def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=0).astype(np.int64))
+COUNTED = (
+    "bucket int, block string, ids binary, places binary, counts binary, words binary, n bigint, types bigint"
+)
 
 
-def _unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, "i8"))
+def _count_words(rows: pd.DataFrame) -> pd.DataFrame:
+    """A row without a block: the training words of one bucket, the most frequent first, with their
+    counts. A row per block: the places of its words among them (-1: none), their counts, and the
+    words that have no place."""
+    totals: dict[bytes, int] = {}
+    dealt = [_unpack_words(words) for words in rows["words"]]
+    for words, counts in zip(dealt, rows["counts"]):
+        for w, n in zip(words, _unpack(counts, "i8").tolist()):
+            if n:
+                totals[w] = totals.get(w, 0) + n
+    found = sorted(totals, key=lambda w: (-totals[w], w))
+    place = {w: i for i, w in enumerate(found)}
+    counts = np.array([totals[w] for w in found], np.int64)
+    bucket = rows["bucket"].iloc[0]
+    told = [(bucket, None, None, None, _pack(counts), _pack_words(found) if found else None, int(counts.sum()), len(found))]
+    for block, ids, words in zip(rows["block"], rows["ids"], dealt):
+        places = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
+        new = [words[i] for i in np.flatnonzero(places < 0)]
+        told.append((bucket, block, ids, _pack(places), _pack(np.append(counts, 0)[places]), _pack_words(new) if new else None, 0, 0))
+    return pd.DataFrame(told, columns=["bucket", "block", "ids", "places", "counts", "words", "n", "types"])
+
+
+def _in_block(told: pd.DataFrame, values: list[np.ndarray]) -> np.ndarray:
+    """Values of a block's words, given by bucket, in the block's order."""
+    values = np.concatenate(values)
+    ordered = np.empty_like(values)
+    ordered[np.concatenate([_unpack_rising(x) for x in told["ids"]])] = values
+    return ordered
+
+
+class Pairs:
+    """The distinct pairs of a block: a word that training texts hold, and the word after it.
+
+    Words have numbers that hold for the whole corpus, 0 for all that no training text holds.
+    Pairs are dealt to buckets by the first word or, if that is one of the `frequent`, by the second."""
+
+    def __init__(self, buckets: int, span: int, frequent: np.ndarray):
+        """`span`: above all numbers; `frequent`: ascending numbers."""
+        self.buckets, self.span, self.frequent = buckets, span, frequent
+
+    def number(self, told: pd.DataFrame) -> np.ndarray:
+        """The numbers of a block's words."""
+        places = [_unpack(x, "i8") for x in told["places"]]
+        numbers = [np.where(p < 0, 0, 1 + p * self.buckets + b) for p, b in zip(places, told["bucket"])]
+        return _in_block(told, numbers)
+
+    def often(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which of the numbers are frequent words, their places among those)"""
+        at = np.searchsorted(self.frequent, numbers)
+        is_frequent = np.append(self.frequent, -1)[at] == numbers
+        return is_frequent, at[is_frequent]
+
+    def of(self, tokens: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
+        """(tokens that follow a known word, the pair of each, the pairs' first words, their second
+        words, the pairs by bucket). Before a text's first token comes the end of another; the last
+        one's end comes before the first text."""
+        before = number[np.roll(tokens, 1)]
+        after = np.flatnonzero(before)
+        pairs, where = np.unique(before[after] * self.span + number[tokens[after]], return_inverse=True)
+        first, second = np.divmod(pairs, self.span)
+        return after, where, first, second, _split((np.where(self.often(first)[0], second, first) - 1) % self.buckets)
 
 
-def _pair_up(batches: Iterator[pd.DataFrame], contexts: Contexts, buckets: int) -> Iterator[pd.DataFrame]:
-    """The words of each block by bucket, with their pairs (sorted keys, by place in the bucket)
-    and how often training texts hold them."""
-    for batch in batches:
-        for block, held, lengths, tokens, words in zip(*(batch[c] for c in ("block", "held_out", "lengths", "tokens", "words"))):
-            words, rows = _unpack_words(words), []
-            after, keys = contexts.keys(_unpack(tokens, "i4"), contexts.of(words))
-            pairs, where = np.unique(keys, return_inverse=True)
-            n = np.bincount(where, _learned(held, lengths)[after], len(pairs)).astype(np.int64)
-            word, before = np.divmod(pairs, contexts.size)
-            begins = np.searchsorted(word, np.arange(len(words) + 1))
-            place, dealt = _deal(words, buckets)
-            pairs = place[word] * contexts.size + before
-            for b, ids in dealt:
-                # The pairs of a bucket's words, word after word.
-                many = begins[ids + 1] - begins[ids]
-                at = np.repeat(begins[ids] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                rows.append((block, b, _pack(ids.astype(np.int32)), _pack_words([words[i] for i in ids]), _pack_keys(pairs[at]), _pack(n[at])))
-            yield pd.DataFrame(rows, columns=["block", "bucket", "ids", "words", "pairs", "n"])
-
-
-def _in_bucket(pairs: np.ndarray, where: np.ndarray, size: int) -> np.ndarray:
-    """Keys by place in a block's bucket as keys by place in the corpus's bucket, which `where`
-    gives for each word; negative for words that no training text holds."""
-    word, before = np.divmod(pairs, size)
-    return where[word] * size + before
-
-
-def _count_pairs(asked: pd.DataFrame, known: pd.DataFrame, size: int) -> pd.DataFrame:
-    """The training words of one bucket with the counts of their pairs."""
-    held, counts = known["words"].iloc[0], known["counts"].iloc[0]
-    at = {w: i for i, w in enumerate(_unpack_words(held))} if held is not None else {}
-    keys, sums = [], []
-    for words, pairs, n in zip(asked["words"], asked["pairs"], asked["n"]):
-        n = _unpack(n, "i8")
-        where = np.fromiter((at.get(w, -1) for w in _unpack_words(words)), np.int64)
-        keys.append(_in_bucket(_unpack_keys(pairs), where, size)[n > 0])
-        sums.append(n[n > 0])
-    pairs, where = np.unique(np.concatenate(keys), return_inverse=True)
-    n = np.bincount(where, np.concatenate(sums), len(pairs)).astype(np.int64)
-    return pd.DataFrame([(
-        known["bucket"].iloc[0], held, counts, _pack_keys(pairs), _pack(n), np.bincount(pairs % size, minlength=size),
-        int(n.sum()), int((n == 1).sum()), int((n == 2).sum()),
-    )], columns=["bucket", "words", "counts", "pairs", "n", "followers", "paired", "once", "twice"])
+def _runs(numbers: np.ndarray) -> np.ndarray:
+    """For each of some ascending numbers, how many different ones come before it."""
+    return np.cumsum(np.diff(numbers, prepend=numbers[:1]) != 0)
 
 
 def _count_letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -341,145 +352,157 @@ def score_texts(documents: DataFrame, held_out: str, key: str = "doc_id", text:
         return materialize(df, spark, "language-model")
 
     blocks = stored(_cut_blocks(chosen))
-    words = blocks.select("held_out", "lengths", "tokens", "words").mapInPandas(
-        lambda rows: _deal_words(rows, buckets), "bucket int, words binary, counts binary"
+    told = stored(
+        blocks.drop("keys").mapInPandas(lambda rows: _deal_words(rows, buckets), "block string, bucket int, ids binary, words binary, counts binary")
+        .groupBy("bucket").applyInPandas(_count_words, COUNTED)
     )
-    vocabulary = stored(words.groupBy("bucket").applyInPandas(
-        _count_words, "bucket int, words binary, counts binary, n bigint, types bigint, once bigint, twice bigint"
-    ))
-    n, types, once, twice = (x or 0 for x in vocabulary.agg(F.sum("n"), F.sum("types"), F.sum("once"), F.sum("twice")).head())
-    discount = discount_of(once, twice)
-    known_words = vocabulary.where(F.col("words").isNotNull())
+    vocabulary, answers = told.where("block is null"), told.where("block is not null")
+    n, types, most = (x or 0 for x in vocabulary.agg(F.sum("n"), F.sum("types"), F.max("types")).head())
     letters = (
-        known_words.select("words").mapInPandas(_count_letters, "cell bigint, n bigint")
+        vocabulary.where("words is not null").select("words").mapInPandas(_count_letters, "cell bigint, n bigint")
         .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
     )
     spelling = spark.sparkContext.broadcast(Spelling(letters["cell"].to_numpy(np.int64), letters["n"].to_numpy(np.int64)))
 
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The numbers of a bucket's frequent words, and how many words are above each share."""
         for batch in batches:
-            for held, counts in zip(batch["words"], batch["counts"]):
-                held, counts = _unpack_words(held), _unpack(counts, "i8")
-                at = np.flatnonzero(counts * CONTEXT_SHARE >= n)
-                yield pd.DataFrame({"word": [held[i] for i in at], "n": counts[at]})
-
-    # At most CONTEXT_SHARE words, as their shares add up to one.
-    rows = known_words.select("words", "counts").mapInPandas(frequent, "word binary, n bigint").collect()
-    contexts = Contexts({bytes(r.word): r.n for r in rows})
-    size = contexts.size
-
-    asked = stored(blocks.drop("keys").mapInPandas(
-        lambda rows: _pair_up(rows, contexts, buckets), "block string, bucket int, ids binary, words binary, pairs binary, n binary"
-    ))
-    counted = stored(
-        asked.select("bucket", "words", "pairs", "n").groupBy("bucket")
-        .cogroup(vocabulary.select("bucket", "words", "counts").groupBy("bucket"))
-        .applyInPandas(
-            lambda rows, known: _count_pairs(rows, known, size),
-            "bucket int, words binary, counts binary, pairs binary, n binary, followers array<bigint>, paired bigint, once bigint, twice bigint",
+            for bucket, counts in zip(batch["bucket"], batch["counts"]):
+                counts = _unpack(counts, "i8")
+                above = np.searchsorted(-counts, -n * 0.5 ** (np.arange(HALVINGS) + 0.5))
+                yield pd.DataFrame([(bucket, 1 + np.flatnonzero(counts * SPREAD_SHARE >= n) * buckets + bucket, above)], columns=["bucket", "frequent", "above"])
+
+    # At most SPREAD_SHARE words are frequent, as their shares add up to one.
+    found = vocabulary.select("bucket", "counts").mapInPandas(find_frequent, "bucket int, frequent array<bigint>, above array<bigint>").collect()
+    pairs = Pairs(buckets, 1 + buckets * (most + 1), np.array(sorted(x for r in found for x in r.frequent), np.int64))
+    above = np.full((buckets, HALVINGS), most)
+    for r in found:
+        above[r.bucket] = r.above
+    steps = spark.sparkContext.broadcast((above + np.arange(buckets)[:, None] * (most + 1)).ravel())
+
+    def shares(numbers: np.ndarray) -> np.ndarray:
+        """The words' shares of all words, as powers of two."""
+        place, bucket = np.divmod(np.maximum(numbers, 1) - 1, buckets)
+        return 0.5 ** (np.searchsorted(steps.value, bucket * (most + 1) + place, "right") - bucket * HALVINGS)
+
+    def deal_pairs(held: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        """The pairs of a block by bucket, with their counts in training texts."""
+        text = held.iloc[0]
+        after, where, first, second, dealt = pairs.of(_unpack(text["tokens"], "i4"), pairs.number(told))
+        times = np.bincount(where, _learned(text["held_out"], text["lengths"])[after], len(first)).astype(np.int64)
+        return pd.DataFrame(
+            [(text["block"], b, _pack_rising(first[at]), _pack(second[at]), _pack(times[at])) for b, at in dealt],
+            columns=["block", "bucket", "first", "second", "n"],
         )
-    )
-
-    def per_context(df: DataFrame, column: str) -> np.ndarray:
-        sums = df.select(F.posexplode(column).alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x")).collect()
-        total = np.zeros(size)
-        for r in sums:
-            total[r.at] = r.x
-        return total
 
-    followers = per_context(counted, "followers")
-    paired, once, twice = (x or 0 for x in counted.agg(F.sum("paired"), F.sum("once"), F.sum("twice")).head())
-    pair_discount = discount_of(once, twice)
-    guests = n - paired + followers.sum()  # of the shared parent, if each pair had one table
-
-    def seat_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pull, pulls = STRENGTH + discount * types, STRENGTH + pair_discount * followers
-        for batch in batches:
-            for bucket, held, counts, keys, pairs in zip(batch["bucket"], batch["words"], batch["counts"], batch["pairs"], batch["n"]):
-                counts, pairs = _unpack(counts, "i8"), _unpack(pairs, "i8")
-                word, before = np.divmod(_unpack_keys(keys), size)
-                spelled = 10 ** spelling.value.words(_unpack_words(held)) if held is not None else np.zeros(0)
-                if held is None:
-                    counts = np.zeros(0, np.int64)
-                alone = counts - np.bincount(word, pairs, len(counts)).astype(np.int64)
-                rng = np.random.default_rng(bucket)
-                chance = counts / max(1, n)
-                sums = [np.zeros(len(pairs)), np.zeros(len(counts)), np.zeros(len(counts))]
-                for sweep in range(WORD_SWEEPS):
-                    after = seat(rng, pairs, chance[word], pulls[before], pair_discount)
-                    customers = alone + np.bincount(word, after, len(counts)).astype(np.int64)
-                    tables = seat(rng, customers, spelled, pull, discount)
-                    chance = (customers - discount * tables + pull * spelled) / (STRENGTH + guests)
-                    if sweep >= WORD_BURN_IN:
-                        for total, drawn in zip(sums, (after, customers, tables)):
-                            total += drawn / (WORD_SWEEPS - WORD_BURN_IN)
-                after, customers, tables = sums
-                yield pd.DataFrame([(
-                    bucket, held, _pack(counts), _pack(customers - discount * tables), keys, _pack((pairs - pair_discount * after).astype(np.float32)),
-                    np.bincount(before, after, size), float(customers.sum()), float(tables.sum()),
-                )], columns=["bucket", "words", "counts", "own", "pairs", "pair_own", "context_tables", "customers", "tables"])
-
-    seated = stored(counted.select("bucket", "words", "counts", "pairs", "n").mapInPandas(
-        seat_words,
-        "bucket int, words binary, counts binary, own binary, pairs binary, pair_own binary, context_tables array<double>, customers double, tables double",
-    ))
-    customers, tables = (x or 0.0 for x in seated.agg(F.sum("customers"), F.sum("tables")).head())
-    pull = (STRENGTH + discount * tables) / (STRENGTH + customers)
-    # What each context leaves to the shared parent.
-    room = STRENGTH + (contexts.counts if len(contexts.counts) else np.zeros(1))
-    left = np.log10((STRENGTH + pair_discount * per_context(seated, "context_tables")) / room)
-
-    def rate_words(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        """What each block's words and pairs count and score, in the block's order."""
-        held, counts, own = known["words"].iloc[0], _unpack(known["counts"].iloc[0], "i8"), _unpack(known["own"].iloc[0], "f8")
-        found = _unpack_words(held) if held is not None else []
-        at = {w: i for i, w in enumerate(found)}
-        chances = own / (STRENGTH + customers) + pull * (10 ** spelling.value.words(found) if found else np.zeros(0))
+    def seat_pairs(asked: pd.DataFrame) -> pd.DataFrame:
+        """A row per block: customers and tables of its pairs, the tables of their first words'
+        restaurants, and the discount for a table. A row per bucket of second words: their tables. A
+        row with the parts of frequent words' restaurants: what they leave to the parent."""
+        firsts = [_unpack_rising(x) for x in asked["first"]]
+        first, second = np.concatenate(firsts), np.concatenate([_unpack(x, "i8") for x in asked["second"]])
+        keys, where = np.unique(first * pairs.span + second, return_inverse=True)
+        first, second = np.divmod(keys, pairs.span)
+        customers = np.bincount(where, np.concatenate([_unpack(x, "i8") for x in asked["n"]]), len(keys)).astype(np.int64)
+        contexts, room = np.unique(first, return_inverse=True)
+        spread, place = pairs.often(contexts)
+        bucket = asked["bucket"].iloc[0]
+        discount, total, tables = seat_words(np.random.default_rng(bucket), customers, shares(second), room, np.where(spread, buckets, 1))
+        in_room = np.bincount(room, total, len(contexts)).astype(np.int64)
+        rows, begin = [], 0
+        for block, held in zip(asked["block"], firsts):
+            here = where[begin:begin + len(held)]
+            begin += len(held)
+            rows.append((bucket, block, None, _pack(total[here]), _pack(customers[here]), _pack(in_room[np.unique(room[here])]), discount, None, None))
+        words, where = np.unique(second[tables > 0], return_inverse=True)
+        tables = np.bincount(where, tables[tables > 0], len(words)).astype(np.int64)
+        for b, at in _split((words - 1) % buckets):
+            rows.append((b, None, _pack_rising((words[at] - 1) // buckets), _pack(tables[at]), None, None, None, None, None))
+        rows.append((bucket, None, None, None, None, None, None, place, discount * in_room[spread]))
+        return pd.DataFrame(rows, columns=["bucket", "block", "places", "tables", "customers", "in_room", "discount", "frequent", "parts"])
+
+    seated = stored(
+        blocks.drop("keys", "words").groupBy("block").cogroup(answers.select("block", "bucket", "ids", "places").groupBy("block"))
+        .applyInPandas(deal_pairs, "block string, bucket int, first binary, second binary, n binary")
+        .groupBy("bucket").applyInPandas(
+            seat_pairs,
+            "bucket int, block string, places binary, tables binary, customers binary, in_room binary, discount double, frequent array<bigint>, parts array<double>",
+        )
+    )
+    left_by_frequent = np.zeros(len(pairs.frequent))
+    parts = seated.where("frequent is not null").select(F.explode(F.arrays_zip("frequent", "parts")).alias("x"))
+    for r in parts.groupBy("x.frequent").agg(F.sum("x.parts").alias("left")).collect():
+        left_by_frequent[r.frequent] = r.left
+
+    def seat_parent(known: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
+        """What the words of one bucket keep in the shared parent, and sums over them."""
+        bucket, words, types = known[["bucket", "words", "types"]].iloc[0]
+        customers = np.zeros(types, np.int64)
+        for places, more in zip(tables["places"], tables["tables"]):
+            customers[_unpack_rising(places)] += _unpack(more, "i8")
+        spelled = 10 ** spelling.value.words(_unpack_words(words)) if types else np.zeros(0)
+        discount, total, _ = seat_words(np.random.default_rng(bucket), customers, spelled, np.zeros(types, np.int64), np.array([buckets]))
+        return pd.DataFrame([(bucket, _pack(customers - discount * total), float(customers.sum()), discount * total.sum())], columns=["bucket", "own", "customers", "left"])
+
+    parent = stored(
+        vocabulary.select("bucket", "words", "types").groupBy("bucket")
+        .cogroup(seated.where("places is not null").select("bucket", "places", "tables").groupBy("bucket"))
+        .applyInPandas(seat_parent, "bucket int, own binary, customers double, left double")
+    )
+    customers, left = (x or 0.0 for x in parent.agg(F.sum("customers"), F.sum("left")).head())
+    pull = (STRENGTH + left) / (STRENGTH + customers)
+
+    def rate_words(told: pd.DataFrame, parent: pd.DataFrame) -> pd.DataFrame:
+        """What each block's words score after any word, in the block's order."""
+        known, asked = told[told["block"].isna()].iloc[0], told[told["block"].notna()]
+        chances = _unpack(parent["own"].iloc[0], "f8") / (STRENGTH + customers)
+        if len(chances):
+            chances += pull * 10 ** spelling.value.words(_unpack_words(known["words"]))
         # The last stands for words that are not known.
-        counts, score = np.append(counts, 0), np.log10(np.append(chances, 1))
-        base = np.log10((counts + PSEUDO_COUNT) / (n + PSEUDO_COUNT * (types + 1)))
-        keys, pair_own = np.append(_unpack_keys(known["pairs"].iloc[0]), -1), np.append(_unpack(known["pair_own"].iloc[0], "f4"), 0)
-        rows = []
-        for block, ids, words, pairs in zip(asked["block"], asked["ids"], asked["words"], asked["pairs"]):
-            words = _unpack_words(words)
-            where = np.fromiter((at.get(w, -1) for w in words), np.int64)
-            rated, new = score[where], np.flatnonzero(where < 0)
-            if len(new):
-                rated[new] = math.log10(pull) + spelling.value.words([words[i] for i in new])
-            wanted = _in_bucket(_unpack_keys(pairs), where, size)
-            place = np.searchsorted(keys[:-1], wanted)
-            seen = np.where(keys[place] == wanted, pair_own[place], 0).astype(np.float32)
-            rows.append((block, ids, _pack(contexts.of(words)), _pack(counts[where] > 0), _pack(base[where]), _pack(rated.astype(np.float32)), pairs, _pack(seen)))
-        return pd.DataFrame(rows, columns=["block", "ids", "number", "known", "base", "score", "pairs", "own"])
-
-    rated = asked.select("block", "bucket", "ids", "words", "pairs").groupBy("bucket").cogroup(seated.groupBy("bucket")).applyInPandas(
-        rate_words, "block string, ids binary, number binary, known binary, base binary, score binary, pairs binary, own binary"
+        scores, rated = np.log10(np.append(chances, 1)), []
+        for places, words in zip(asked["places"], asked["words"]):
+            places = _unpack(places, "i8")
+            score = scores[places]
+            if words is not None:
+                score[places < 0] = math.log10(pull) + spelling.value.words(_unpack_words(words))
+            rated.append(_pack(score.astype(np.float32)))
+        return asked[["block", "bucket"]].assign(score=rated)
+
+    rated = told.select("bucket", "block", "places", "words").groupBy("bucket").cogroup(parent.groupBy("bucket")).applyInPandas(
+        rate_words, "block string, bucket int, score binary"
     )
 
     def sum_texts(held: pd.DataFrame, rates: pd.DataFrame) -> pd.DataFrame:
-        ids = [_unpack(x, "i4") for x in rates["ids"]]
-        known, base, score, number = np.zeros((4, sum(map(len, ids))))
-        for into, column, kind in ((known, "known", "?"), (base, "base", "f8"), (score, "score", "f4"), (number, "number", "i2")):
-            into[np.concatenate(ids)] = np.concatenate([_unpack(x, kind) for x in rates[column]])
-        number = number.astype(np.int64)
-        keys = np.concatenate([_in_bucket(_unpack_keys(p), at.astype(np.int64), size) for p, at in zip(rates["pairs"], ids)])
-        order = np.argsort(keys)
-        keys, own = keys[order], np.concatenate([_unpack(x, "f4") for x in rates["own"]])[order]
-        text = held.iloc[0]
+        text, told = held.iloc[0], rates[rates["ids"].notna()]
+        scores = rates[rates["score"].notna()].set_index("bucket")["score"]
+        counts = _in_block(told, [_unpack(x, "i8") for x in told["counts"]])
+        score = _in_block(told, [_unpack(scores[b], "f4") for b in told["bucket"]]).astype(float)
+        base = np.log10((counts + PSEUDO_COUNT) / (n + PSEUDO_COUNT * (types + 1)))
         tokens, begins = _unpack(text["tokens"], "i4"), np.cumsum(text["lengths"]) - text["lengths"]
-        after, wanted = contexts.keys(tokens, number)
-        before = wanted % size
-        rates_here = score[tokens]
-        inherited = rates_here[after] + left[before]
-        seen = own[np.searchsorted(keys, wanted)] / room[before]
+        after, where, first, _, dealt = pairs.of(tokens, pairs.number(told))
+        own, left = np.zeros((2, len(first)))
+        seats = rates[rates["tables"].notna()].set_index("bucket")
+        for b, at in dealt:
+            tables, customers, in_room, discount = seats.loc[b, ["tables", "customers", "in_room", "discount"]]
+            own[at] = _unpack(customers, "i8") - discount * _unpack(tables, "i8")
+            left[at] = discount * _unpack(in_room, "i8")[_runs(first[at])]
+        is_frequent, place = pairs.often(first)
+        left[is_frequent] = left_by_frequent[place]
         # The sum of both shares; the second alone may be too small for a plain number.
+        room = STRENGTH + counts[np.roll(tokens, 1)[after]]
+        rates_here = score[tokens]
+        inherited = rates_here[after] + np.log10((STRENGTH + left[where]) / room)
+        seen = own[where] / room
         rates_here[after] = np.where(seen > 0, np.log10(np.where(seen > 0, seen, 1) + 10 ** inherited), inherited)
         return pd.DataFrame({
             "key": pd.array(text["keys"], "Int64"), "held_out": text["held_out"], "n_tokens": text["lengths"],
-            "n_known": np.add.reduceat(known[tokens], begins).astype(np.int64), "train_tokens": n,
+            "n_known": np.add.reduceat(counts[tokens] > 0, begins, dtype=np.int64), "train_tokens": n,
             "base_score": np.add.reduceat(base[tokens], begins), "score": np.add.reduceat(rates_here, begins),
         })
 
-    return blocks.drop("words").groupBy("block").cogroup(rated.groupBy("block")).applyInPandas(
+    rates = answers.select("block", "bucket", "ids", "places", "counts").unionByName(rated, allowMissingColumns=True).unionByName(
+        seated.where("block is not null").select("block", "bucket", "tables", "customers", "in_room", "discount"), allowMissingColumns=True
+    )
+    return blocks.drop("words").groupBy("block").cogroup(rates.groupBy("block")).applyInPandas(
         sum_texts, "key bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     ).withColumnRenamed("key", key)

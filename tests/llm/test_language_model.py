@@ -94,3 +94,20 @@ def test_no_training_text_and_empty_table(spark):
     rows = lm.score_texts(docs, "out").collect()
     assert [(r.n_known, r.train_tokens) for r in rows] == [(0, 0)] * 2 and all(math.isfinite(r.score) for r in rows)
     assert lm.score_texts(docs.limit(0), "out").count() == 0
+
+
+def test_rare_words_tell_what_comes_after_them(spark):
+    rng = random.Random(5)
+    # Made up for the test: 6,000 words, each with one word that always follows it; none is frequent.
+    couples = [(f"a{i}", f"b{i * 7 % 6000}") for i in range(6000)]
+    texts = []
+    for _ in range(3):
+        rng.shuffle(couples)
+        texts += [couples[i:i + 50] for i in range(0, 6000, 50)]
+    held = [rng.sample(couples, 50) for _ in range(10)]
+    mixed = [list(zip([a for a, _ in t], [b for _, b in t[1:] + t[:1]])) for t in held]
+    docs = documents(spark, [" ".join(f"{a} {b}" for a, b in t) for t in texts + held + mixed])
+    rows = sorted(r for r in lm.score_texts(docs.withColumn("out", F.col("doc_id") >= len(texts)), "out").collect() if r.held_out)
+    for right, wrong in zip(rows[:10], rows[10:], strict=True):
+        assert right.base_score == pytest.approx(wrong.base_score)
+        assert right.score > wrong.score + 50

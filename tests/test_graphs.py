@@ -4,6 +4,7 @@ import pytest
 
 from adpulse.operators import graph
 from adpulse.operators import identity as identity_operators
+from adpulse.operators.profiles import merge_profiles
 from adpulse.plans import graphs, identity, records
 from conftest import duck, rows_of
 
@@ -178,15 +179,27 @@ def test_rounds_handle_numbers_in_place_of_texts(spark, monkeypatch):
     assert seen == [{"hi": "bigint", "lo": "bigint"}]
 
 
-def test_record_links_shuffle_no_repeats_first(spark):
+def _log(spark, *records):
+    """Log records (sessionid, imei, mac) without other device ids."""
     columns = ["imei", "mac", "idfa", "openudid", "androidid"]
     columns += [c + kind for kind in ("md5", "sha1") for c in columns]
-    # Device ids made up for the test; the second record comes twice.
-    log = spark.createDataFrame(
-        [(s, i, m, *[""] * 13) for s, i, m in (("r1", "111", "aa"), ("r2", "111", "bb"), ("r2", "111", "bb"), ("r3", "", "bb"))],
-        ", ".join(f"{c} string" for c in ["sessionid", *columns]),
+    return spark.createDataFrame(
+        [(*r, *[""] * 13) for r in records], ", ".join(f"{c} string" for c in ["sessionid", *columns])
     )
+
+
+def test_record_links_shuffle_no_repeats_first(spark):
+    # Device ids made up for the test; the second record comes twice.
+    log = _log(spark, ("r1", "111", "aa"), ("r2", "111", "bb"), ("r2", "111", "bb"), ("r3", "", "bb"))
     links = identity_operators.link_records(log)
     assert sorted(map(tuple, links.collect())) == [("r1", "r1"), ("r1", "r2"), ("r2", "r2"), ("r2", "r3")]
     # Only the links themselves are made distinct.
     assert identity_operators.link_records(log)._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2
+
+
+def test_merged_profiles_broadcast_no_identity_map(spark):
+    profiles = spark.range(1, 4).selectExpr("concat('u', id) user_key", "'t' tag", "id weight")
+    persons = spark.range(1, 3).selectExpr("concat('u', id) user_key", "'u1' person_id")
+    merged = merge_profiles(profiles, persons)
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in merged.collect()] == [("u1", "t", 3)]

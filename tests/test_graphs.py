@@ -197,6 +197,11 @@ def test_record_links_shuffle_no_repeats_first(spark):
     assert identity_operators.link_records(log)._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2
 
 
+def test_alias_edges_are_not_shuffled_before_they_join_the_graph(spark):
+    edges = identity_operators.alias_edges(_log(spark, ("r1", "111", "aa"), ("r2", "111", "aa")))
+    assert "Exchange" not in edges._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merged_profiles_broadcast_no_identity_map(spark):
     profiles = spark.range(1, 4).selectExpr("concat('u', id) user_key", "'t' tag", "id weight")
     persons = spark.range(1, 3).selectExpr("concat('u', id) user_key", "'u1' person_id")

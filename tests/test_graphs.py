@@ -197,6 +197,12 @@ def test_record_links_shuffle_no_repeats_first(spark):
     assert identity_operators.link_records(log)._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2
 
 
+def test_only_lone_aliases_link_to_themselves(spark):
+    # Device ids made up for the test.
+    edges = identity_operators.alias_edges(_log(spark, ("r1", "111", "aa"), ("r2", "", "bb"), ("r3", "", "")))
+    assert sorted(map(tuple, edges.collect())) == [("IM#111", "MC#aa"), ("MC#bb", "MC#bb")]
+
+
 def test_alias_edges_are_not_shuffled_before_they_join_the_graph(spark):
     edges = identity_operators.alias_edges(_log(spark, ("r1", "111", "aa"), ("r2", "111", "aa")))
     assert "Exchange" not in edges._jdf.queryExecution().executedPlan().toString()

@@ -208,6 +208,17 @@ def test_alias_edges_are_not_shuffled_before_they_join_the_graph(spark):
     assert "Exchange" not in edges._jdf.queryExecution().executedPlan().toString()
 
 
+def test_map_changes_link_each_alias_once(spark, monkeypatch):
+    seen, components = [], identity_operators.connected_components
+    monkeypatch.setattr(identity_operators, "connected_components", lambda e: seen.append(e.count()) or components(e))
+    # Made-up ids. The stored alias is the smallest of its record, so only the start of an edge.
+    stored = spark.createDataFrame([("IM#111", "P1"), ("IM#999", "P2")], "user_key string, person_id string")
+    log = _log(spark, ("r1", "111", "aa"), ("r2", "111", "aa"))
+    changes = identity_operators.identity_map_changes(stored, log).collect()
+    assert [tuple(r) for r in changes] == [("MC#aa", "P1", "add")]
+    assert seen == [2]
+
+
 def test_merged_profiles_broadcast_no_identity_map(spark):
     profiles = spark.range(1, 4).selectExpr("concat('u', id) user_key", "'t' tag", "id weight")
     persons = spark.range(1, 3).selectExpr("concat('u', id) user_key", "'u1' person_id")
